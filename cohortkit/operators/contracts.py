@@ -20,16 +20,16 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-# Declared value and range rules: (table, rule name, test). A NULL test passes.
-VALUE_RULES: tuple[tuple[str, str, F.Column], ...] = (
-    ("member_demographics", "birth_year_range", F.col("birth_year").between(1900, 2025)),
-    ("member_demographics", "sex_values", F.col("sex").isin("F", "M")),
-    ("member_demographics", "region_values", F.col("region").isin("Northeast", "Midwest", "South", "West")),
-    ("enrollment", "enroll_order", F.col("enroll_end") >= F.col("enroll_start")),
-    ("enrollment", "plan_values", F.col("plan_type").isin("Commercial", "Medicaid", "Medicare Advantage")),
-    ("pharmacy_claims", "days_supply_nonneg", F.col("days_supply") >= 0),
-    ("vaccine_registry", "dose_number_min", F.col("dose_number") >= 1),
-    ("mortality", "death_source_values", F.col("source").isin("NDI", "SSA_DMF")),
+# Declared value and range rules: (table, rule name, test as a SQL expression). A NULL test passes.
+VALUE_RULES: tuple[tuple[str, str, str], ...] = (
+    ("member_demographics", "birth_year_range", "birth_year BETWEEN 1900 AND 2025"),
+    ("member_demographics", "sex_values", "sex IN ('F', 'M')"),
+    ("member_demographics", "region_values", "region IN ('Northeast', 'Midwest', 'South', 'West')"),
+    ("enrollment", "enroll_order", "enroll_end >= enroll_start"),
+    ("enrollment", "plan_values", "plan_type IN ('Commercial', 'Medicaid', 'Medicare Advantage')"),
+    ("pharmacy_claims", "days_supply_nonneg", "days_supply >= 0"),
+    ("vaccine_registry", "dose_number_min", "dose_number >= 1"),
+    ("mortality", "death_source_values", "source IN ('NDI', 'SSA_DMF')"),
 )
 
 
@@ -81,7 +81,7 @@ def check_value_rules(tables) -> DataFrame:
     """Rows breaking each value or range rule; a NULL test passes."""
     parts = []
     for table in dict.fromkeys(t for t, _, _ in VALUE_RULES):
-        rules = [(name, test) for t, name, test in VALUE_RULES if t == table]
+        rules = [(name, F.expr(test)) for t, name, test in VALUE_RULES if t == table]
         agg = tables[table].agg(*[F.count_if(~test).alias(name) for name, test in rules])
         parts.append(agg.select(F.inline(F.array(*[
             F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("rule_name"),
@@ -97,7 +97,7 @@ def annotate_violations(tables, table: str) -> DataFrame:
     """
     df = tables[table]
     broken = [F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_COLUMNS[table]]
-    broken += [F.when(~test, F.lit(name)) for t, name, test in VALUE_RULES if t == table]
+    broken += [F.when(~F.expr(test), F.lit(name)) for t, name, test in VALUE_RULES if t == table]
     out = df
     for i, (c, cc, p, pc) in enumerate([fk for fk in FOREIGN_KEYS if fk[0] == table]):
         flag = f"_fk{i}"
