@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import date_lit
+from cohortkit.sources.io import materialize
 
 # Dose schedules: day offsets of each dose by the number of doses in the series.
 DOSE_SCHEDULES: dict[int, tuple[int, ...]] = {2: (0, 180), 3: (0, 60, 180)}
@@ -99,6 +100,9 @@ def assign_ids(df: DataFrame, order_by: list[str], prefix: str, width: int, out_
     tagged = ordered.select("*", F.spark_partition_id().alias("_pid"),
                             F.monotonically_increasing_id().alias("_mid"))
     tagged = tagged.withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    # Partition ids and row indexes are positional; store them once so the size table and
+    # the rows agree even if adaptive execution would partition a second evaluation differently.
+    tagged = materialize(tagged, "assign_ids")
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.select("_pid", (F.sum("_size").over(w) - F.col("_size")).alias("_offset"))

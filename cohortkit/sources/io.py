@@ -68,9 +68,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return spark.createDataFrame([], schema)
+    # An unquoted empty field is NULL and a quoted "" is the empty string; the null
+    # marker is set to a character that never occurs so that "" is not read as NULL.
     return (spark.read.schema(schema)
             .option("header", True)
-            .option("nullValue", "")
+            .option("nullValue", "\u0000")
             .option("emptyValue", "")
             .option("dateFormat", "yyyy-MM-dd")
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
