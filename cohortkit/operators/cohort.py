@@ -111,9 +111,12 @@ def first_outcome_dates(claims: DataFrame, codes) -> DataFrame:
             .agg(F.min("claim_date").alias("first_outcome_date")))
 
 
-def washout(entries: DataFrame, claims: DataFrame, codes) -> DataFrame:
-    """Drop entries with a listed diagnosis on or before the index date (unbounded look-back)."""
-    first = first_outcome_dates(claims, codes)
+def washout(entries: DataFrame, claims: DataFrame, codes, first: DataFrame | None = None) -> DataFrame:
+    """Drop entries with a listed diagnosis on or before the index date (unbounded look-back).
+
+    ``first`` may give precomputed (member_id, first_outcome_date) rows.
+    """
+    first = first_outcome_dates(claims, codes) if first is None else first
     return (entries.join(first, "member_id", "left")
             .where(F.col("first_outcome_date").isNull() | (F.col("first_outcome_date") > F.col("index_date")))
             .drop("first_outcome_date"))
@@ -145,28 +148,29 @@ COHORT_COLUMNS = ("member_id", "index_date", "baseline_start", "baseline_end", "
                   "birth_year", "age_at_index", "sex", "region", "death_date", "followup_end")
 
 
-def build_cohort(tables, study: Study = DEFAULT_STUDY) -> DataFrame:
+def build_cohort(tables, study: Study = DEFAULT_STUDY, first_outcome: DataFrame | None = None) -> DataFrame:
     """The study cohort: entry, demographics, washout, alive at index and censoring.
 
     ``tables`` provides enrollment, member_demographics, medical_claims and
-    mortality. One row per cohort member.
+    mortality; ``first_outcome`` optionally gives each member's first outcome
+    date already. One row per cohort member.
     """
     entries = study_entries(tables.enrollment, study)
     kept = demographic_filter(entries, tables.member_demographics, study)
-    kept = washout(kept, tables.medical_claims, study.outcome_dx)
+    kept = washout(kept, tables.medical_claims, study.outcome_dx, first_outcome)
     kept = alive_at_index(kept, tables.mortality)
     kept = censor_date(kept, study).withColumn("baseline_end", F.col("index_date"))
     return kept.select(*COHORT_COLUMNS)
 
 
-def eligibility_flags(tables, study: Study = DEFAULT_STUDY) -> DataFrame:
+def eligibility_flags(tables, study: Study = DEFAULT_STUDY, first_outcome: DataFrame | None = None) -> DataFrame:
     """Five eligibility flags for every distinct member; never NULL.
 
     Without an entry the four index-dependent flags are false.
     """
     members = distinct_members(tables.member_demographics).select("member_id", "birth_year", "sex")
     entries = study_entries(tables.enrollment, study)
-    first = first_outcome_dates(tables.medical_claims, study.outcome_dx)
+    first = first_outcome_dates(tables.medical_claims, study.outcome_dx) if first_outcome is None else first_outcome
     deaths = death_dates(tables.mortality)
     j = (members.join(entries, "member_id", "left")
          .join(first, "member_id", "left")

@@ -19,9 +19,36 @@ def daily_lines(claims: DataFrame, column: str, codes) -> DataFrame:
             .groupBy("member_id", "claim_date").agg(F.count(F.lit(1)).alias("n_lines")))
 
 
-def first_event(cohort: DataFrame, claims: DataFrame, codes) -> DataFrame:
-    """Earliest listed diagnosis with index_date < claim_date <= followup_end, per member."""
-    days = daily_lines(claims, "dx_code", codes).alias("l")
+def study_claim_days(claims: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """One pass over the claim lines the study needs, reduced to one row per member and day.
+
+    Keeps lines with an outcome diagnosis, a screening procedure or a vaccine
+    CPT (one pushed-down filter), and per (member_id, claim_date) counts the
+    outcome lines (n_outcome) and screening lines (n_screen) and keeps the
+    lowest vaccine CPT of the day (vaccine_cpt, NULL if none). Every later
+    step (washout, first event, screening count, claims evidence) reads this
+    table instead of rescanning the claim lines.
+    """
+    dx = F.col("dx_code").isin(list(study.outcome_dx))
+    scr = F.col("proc_code").isin(list(study.screening_proc))
+    vac = F.col("proc_code").isin(list(study.vaccine_cpt))
+    return (claims.where(dx | scr | vac).groupBy("member_id", "claim_date").agg(
+        F.count_if(dx).alias("n_outcome"), F.count_if(scr).alias("n_screen"),
+        F.min(F.when(vac, F.col("proc_code"))).alias("vaccine_cpt")))
+
+
+def days_with(claim_days: DataFrame, count_col: str) -> DataFrame:
+    """(member_id, claim_date, n_lines) rows of the days with at least one counted line."""
+    return claim_days.where(F.col(count_col) > 0).select(
+        "member_id", "claim_date", F.col(count_col).alias("n_lines"))
+
+
+def first_event(cohort: DataFrame, claims: DataFrame, codes, days: DataFrame | None = None) -> DataFrame:
+    """Earliest listed diagnosis with index_date < claim_date <= followup_end, per member.
+
+    ``days`` may give precomputed (member_id, claim_date, n_lines) outcome days.
+    """
+    days = (daily_lines(claims, "dx_code", codes) if days is None else days).alias("l")
     c = cohort.select("member_id", "index_date", "followup_end").alias("c")
     j = c.join(days, (F.col("c.member_id") == F.col("l.member_id"))
                & (F.col("l.claim_date") > F.col("c.index_date"))
@@ -29,9 +56,12 @@ def first_event(cohort: DataFrame, claims: DataFrame, codes) -> DataFrame:
     return j.groupBy(F.col("c.member_id").alias("member_id")).agg(F.min("l.claim_date").alias("event_date"))
 
 
-def baseline_count(cohort: DataFrame, claims: DataFrame, codes) -> DataFrame:
-    """Listed procedure lines on or before the index date per cohort member (0 if none)."""
-    days = daily_lines(claims, "proc_code", codes).alias("l")
+def baseline_count(cohort: DataFrame, claims: DataFrame, codes, days: DataFrame | None = None) -> DataFrame:
+    """Listed procedure lines on or before the index date per cohort member (0 if none).
+
+    ``days`` may give precomputed (member_id, claim_date, n_lines) procedure days.
+    """
+    days = (daily_lines(claims, "proc_code", codes) if days is None else days).alias("l")
     c = cohort.select("member_id", "index_date").alias("c")
     j = c.join(days, (F.col("c.member_id") == F.col("l.member_id"))
                & (F.col("l.claim_date") <= F.col("c.index_date")), "left")

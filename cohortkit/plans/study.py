@@ -18,7 +18,7 @@ from cohortkit.operators import exposure as X
 from cohortkit.operators import outcomes as O
 from cohortkit.operators import survival as SV
 from cohortkit.operators import cox
-from cohortkit.sources.io import write_table
+from cohortkit.sources.io import materialize, write_table
 from cohortkit.study import DEFAULT_STUDY, Study
 
 
@@ -35,9 +35,25 @@ class StudyRun:
             return df
         return write_table(df, f"{self.stage_dir}/{name}")
 
+    def _reused(self, name: str, df: DataFrame) -> DataFrame:
+        """A stage several later steps read: written when staging, else checkpointed."""
+        if self.stage_dir is not None:
+            return write_table(df, f"{self.stage_dir}/{name}")
+        return materialize(df, name)
+
+    @cached_property
+    def claim_days(self) -> DataFrame:
+        """Outcome, screening and vaccine claim lines per member and day (one claims scan)."""
+        return self._reused("claim_days", O.study_claim_days(self.tables.medical_claims, self.study))
+
+    @cached_property
+    def first_outcome(self) -> DataFrame:
+        return (O.days_with(self.claim_days, "n_outcome").groupBy("member_id")
+                .agg(F.min("claim_date").alias("first_outcome_date")))
+
     @cached_property
     def flags(self) -> DataFrame:
-        return C.eligibility_flags(self.tables, self.study)
+        return C.eligibility_flags(self.tables, self.study, self.first_outcome)
 
     @cached_property
     def attrition(self) -> DataFrame:
@@ -45,7 +61,7 @@ class StudyRun:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return self._stage("cohort", C.build_cohort(self.tables, self.study))
+        return self._reused("cohort", C.build_cohort(self.tables, self.study, self.first_outcome))
 
     @cached_property
     def evidence(self) -> DataFrame:
@@ -54,7 +70,16 @@ class StudyRun:
 
     @cached_property
     def rollup(self) -> DataFrame:
-        return X.exposure_rollup(self.evidence)
+        """Exposure rollup; claims evidence comes from the claim days (one row per member
+        and day with the day's lowest vaccine CPT), which gives the same first date,
+        flags and first CPT as the claim lines."""
+        t = self.tables
+        days = self.claim_days.where(F.col("vaccine_cpt").isNotNull()).select(
+            "member_id", F.col("claim_date").alias("exposure_date"), F.lit("claims").alias("src"),
+            F.lit(None).cast("bigint").alias("cvx"), F.col("vaccine_cpt").alias("cpt"))
+        ev = (X.registry_evidence(t.vaccine_registry).unionByName(days)
+              .unionByName(X.pharmacy_evidence(t.pharmacy_claims, self.study)))
+        return X.exposure_rollup(ev)
 
     @cached_property
     def exposure(self) -> DataFrame:
@@ -66,11 +91,13 @@ class StudyRun:
 
     @cached_property
     def events(self) -> DataFrame:
-        return O.first_event(self.cohort, self.tables.medical_claims, self.study.outcome_dx)
+        return O.first_event(self.cohort, self.tables.medical_claims, self.study.outcome_dx,
+                             O.days_with(self.claim_days, "n_outcome"))
 
     @cached_property
     def screening(self) -> DataFrame:
-        return O.baseline_count(self.cohort, self.tables.medical_claims, self.study.screening_proc)
+        return O.baseline_count(self.cohort, self.tables.medical_claims, self.study.screening_proc,
+                                O.days_with(self.claim_days, "n_screen"))
 
     @cached_property
     def analysis_set(self) -> DataFrame:
