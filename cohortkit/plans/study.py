@@ -18,7 +18,7 @@ from cohortkit.operators import exposure as X
 from cohortkit.operators import outcomes as O
 from cohortkit.operators import survival as SV
 from cohortkit.operators import cox
-from cohortkit.sources.io import materialize, write_table
+from cohortkit.sources.io import cache, write_table
 from cohortkit.study import DEFAULT_STUDY, Study
 
 
@@ -36,10 +36,15 @@ class StudyRun:
         return write_table(df, f"{self.stage_dir}/{name}")
 
     def _reused(self, name: str, df: DataFrame) -> DataFrame:
-        """A stage several later steps read: written when staging, else checkpointed."""
+        """A stage several later steps read: written when staging, else persisted.
+
+        The persisted copy is computed once, on first use, and shared by every
+        later reference (also several references within one query); a lost
+        executor's blocks are recomputed from the lineage.
+        """
         if self.stage_dir is not None:
             return write_table(df, f"{self.stage_dir}/{name}")
-        return materialize(df, name)
+        return cache(df)
 
     @cached_property
     def claim_days(self) -> DataFrame:
