@@ -148,14 +148,15 @@ COHORT_COLUMNS = ("member_id", "index_date", "baseline_start", "baseline_end", "
                   "birth_year", "age_at_index", "sex", "region", "death_date", "followup_end")
 
 
-def build_cohort(tables, study: Study = DEFAULT_STUDY, first_outcome: DataFrame | None = None) -> DataFrame:
+def build_cohort(tables, study: Study = DEFAULT_STUDY, first_outcome: DataFrame | None = None,
+                 entries: DataFrame | None = None) -> DataFrame:
     """The study cohort: entry, demographics, washout, alive at index and censoring.
 
     ``tables`` provides enrollment, member_demographics, medical_claims and
-    mortality; ``first_outcome`` optionally gives each member's first outcome
-    date already. One row per cohort member.
+    mortality; ``first_outcome`` and ``entries`` optionally give each member's
+    first outcome date and cohort entry already. One row per cohort member.
     """
-    entries = study_entries(tables.enrollment, study)
+    entries = study_entries(tables.enrollment, study) if entries is None else entries
     kept = demographic_filter(entries, tables.member_demographics, study)
     kept = washout(kept, tables.medical_claims, study.outcome_dx, first_outcome)
     kept = alive_at_index(kept, tables.mortality)
@@ -163,13 +164,14 @@ def build_cohort(tables, study: Study = DEFAULT_STUDY, first_outcome: DataFrame
     return kept.select(*COHORT_COLUMNS)
 
 
-def eligibility_flags(tables, study: Study = DEFAULT_STUDY, first_outcome: DataFrame | None = None) -> DataFrame:
+def eligibility_flags(tables, study: Study = DEFAULT_STUDY, first_outcome: DataFrame | None = None,
+                      entries: DataFrame | None = None) -> DataFrame:
     """Five eligibility flags for every distinct member; never NULL.
 
     Without an entry the four index-dependent flags are false.
     """
     members = distinct_members(tables.member_demographics).select("member_id", "birth_year", "sex")
-    entries = study_entries(tables.enrollment, study)
+    entries = study_entries(tables.enrollment, study) if entries is None else entries
     first = first_outcome_dates(tables.medical_claims, study.outcome_dx) if first_outcome is None else first_outcome
     deaths = death_dates(tables.mortality)
     j = (members.join(entries, "member_id", "left")

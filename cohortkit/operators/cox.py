@@ -33,6 +33,8 @@ from pyspark.sql import types as T
 from cohortkit.sources.io import cache
 
 Z_95 = 1.959964
+# Event count above which the per-event Efron terms are computed in parallel partitions.
+SPREAD_TIES_ABOVE = 200_000
 
 FIT_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()), T.StructField("coef", T.DoubleType()),
@@ -106,6 +108,10 @@ class _CoxData:
         self.n_rows = int(totals["n_rows"] or 0)
         self.n_events = int(totals["n_events"] or 0)
         self.means = [float(totals[f"s{j}"] or 0.0) / self.n_rows if self.n_rows else 0.0 for j in range(self.p)]
+        # The Efron expansion emits one row per event; spread it over the cluster only
+        # when there are enough events for that to pay off.
+        if self.n_events < SPREAD_TIES_ABOVE:
+            self.partitions = 0
 
     def release(self):
         self.spark.catalog.dropTempView(self.view)
@@ -159,6 +165,7 @@ def step_sql(view: str, p: int, means: list[float], beta, partitions: int) -> st
              + [f"sum(m{j}) AS u_{j}" for j in range(p)]
              + [f"sum((r2_{j}_{k} - frac * e2_{j}_{k}) / a0 - m{j} * m{k}) AS i_{j}_{k}" for j, k in pairs])
     centred = ", ".join(f"x{j} - {_num(means[j])} AS {c[j]}" for j in range(p))
+    hint = f"/*+ REPARTITION({partitions}, day) */" if partitions else ""
     return f"""
 WITH base AS (SELECT start, stop, event, CAST(n AS DOUBLE) AS n, {centred} FROM {view}),
 scored AS (SELECT *, n * exp(eta) AS w FROM (SELECT *, {eta} AS eta FROM base)),
@@ -168,7 +175,7 @@ deltas AS (SELECT *, CASE WHEN sgn > 0 AND event = 1 THEN 1D ELSE 0D END AS ev
 daily AS (SELECT day, {daily} FROM deltas GROUP BY day),
 at_risk AS (SELECT day, {", ".join(ev)}, {cum} FROM daily
     WINDOW desc_days AS (ORDER BY day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
-event_days AS (SELECT /*+ REPARTITION({partitions}, day) */ * FROM at_risk WHERE d > 0.5),
+event_days AS (SELECT {hint} * FROM at_risk WHERE d > 0.5),
 ties AS (SELECT *, CAST(k AS DOUBLE) / d AS frac
          FROM event_days LATERAL VIEW explode(sequence(0, CAST(round(d) AS INT) - 1)) kk AS k),
 terms AS (SELECT *, {ms} FROM (SELECT *, r0 - frac * e0 AS a0 FROM ties))

@@ -56,9 +56,14 @@ class StudyRun:
         return (O.days_with(self.claim_days, "n_outcome").groupBy("member_id")
                 .agg(F.min("claim_date").alias("first_outcome_date")))
 
+    @cached_property
+    def entries(self) -> DataFrame:
+        """Cohort entry per member (shared by the cohort and the eligibility flags)."""
+        return self._reused("entries", C.study_entries(self.tables.enrollment, self.study))
+
     @cached_property
     def flags(self) -> DataFrame:
-        return C.eligibility_flags(self.tables, self.study, self.first_outcome)
+        return C.eligibility_flags(self.tables, self.study, self.first_outcome, self.entries)
 
     @cached_property
     def attrition(self) -> DataFrame:
@@ -66,7 +71,7 @@ class StudyRun:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return self._reused("cohort", C.build_cohort(self.tables, self.study, self.first_outcome))
+        return self._reused("cohort", C.build_cohort(self.tables, self.study, self.first_outcome, self.entries))
 
     @cached_property
     def evidence(self) -> DataFrame:
