@@ -94,8 +94,18 @@ def claims_table(spark: SparkSession, path: str, n_buckets: int = 64) -> UpsertT
     return UpsertTable(spark, path, "claim_id", "received_at", SCHEMAS["medical_claims"], n_buckets)
 
 
+def _start(writer, available_now: bool):
+    """Run to the end of the available files, or start a continuous query and return it."""
+    if available_now:
+        q = writer.trigger(availableNow=True).start()
+        _run(q)
+        return q
+    return writer.start()
+
+
 def run_claims_upsert_stream(spark: SparkSession, claims_path: str, target: str, checkpoint: str,
-                             max_files_per_trigger: int | None = None, n_buckets: int = 64):
+                             max_files_per_trigger: int | None = None, n_buckets: int = 64,
+                             available_now: bool = True):
     """Merge arriving claim lines into a current-state table keyed by claim_id.
 
     A newer received_at replaces the stored row; older versions and exact
@@ -104,10 +114,8 @@ def run_claims_upsert_stream(spark: SparkSession, claims_path: str, target: str,
     """
     table = claims_table(spark, target, n_buckets)
     stream = read_stream(spark, claims_path, "medical_claims", max_files_per_trigger)
-    q = (stream.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, batch_id: table.merge(df, batch_id))
-         .trigger(availableNow=True).start())
-    _run(q)
+    _start(stream.writeStream.option("checkpointLocation", checkpoint)
+           .foreachBatch(lambda df, batch_id: table.merge(df, batch_id)), available_now)
     return table
 
 
@@ -132,7 +140,8 @@ ROLLUP_SCHEMA = T.StructType([
 
 def run_exposure_rollup_stream(spark: SparkSession, registry_path: str, claims_path: str, pharmacy_path: str,
                                target: str, checkpoint: str, study: Study = DEFAULT_STUDY,
-                               max_files_per_trigger: int | None = None, n_buckets: int = 64) -> UpsertTable:
+                               max_files_per_trigger: int | None = None, n_buckets: int = 64,
+                               available_now: bool = True) -> UpsertTable:
     """Keep the per-member exposure rollup current as the three feeds stream in.
 
     A stateful streaming aggregation (state in the checkpoint) emits the
@@ -149,9 +158,8 @@ def run_exposure_rollup_stream(spark: SparkSession, registry_path: str, claims_p
     def apply(df: DataFrame, batch_id: int) -> None:
         table.merge(df.withColumn("_version", F.lit(batch_id).cast("long")), batch_id)
 
-    q = (rollup.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(apply).trigger(availableNow=True).start())
-    _run(q)
+    _start(rollup.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+           .foreachBatch(apply), available_now)
     return table
 
 
@@ -182,7 +190,8 @@ def weekly_doses(registry: DataFrame, late_days: int = 180) -> DataFrame:
 
 
 def run_weekly_doses_stream(spark: SparkSession, registry_path: str, target: str, checkpoint: str,
-                            max_files_per_trigger: int | None = None, n_buckets: int = 16) -> UpsertTable:
+                            max_files_per_trigger: int | None = None, n_buckets: int = 16,
+                            available_now: bool = True) -> UpsertTable:
     """Weekly counts per feed kept current from the registry stream.
 
     No watermark: a backfilled dose, however late, updates its week. The
@@ -198,9 +207,8 @@ def run_weekly_doses_stream(spark: SparkSession, registry_path: str, target: str
                           F.lit(batch_id).cast("long").alias("_version"), "*")
         table.merge(keyed, batch_id)
 
-    q = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(apply).trigger(availableNow=True).start())
-    _run(q)
+    _start(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+           .foreachBatch(apply), available_now)
     return table
 
 
