@@ -85,9 +85,14 @@ def _pairs(p: int) -> list[tuple[int, int]]:
 class _CoxData:
     """Intervals grouped into distinct (x, start, stop, event) rows with a count."""
 
-    def __init__(self, intervals: DataFrame, covariates: list[tuple[str, F.Column]], weight: str | None = None):
+    def __init__(self, intervals: DataFrame, covariates: list[tuple[str, F.Column]], weight: str | None = None,
+                 binary: tuple[str, ...] = (), exclusive: tuple[tuple[str, ...], ...] = ()):
         self.p = len(covariates)
         self.names = [n for n, _ in covariates]
+        # 0/1 covariates are left uncentred so that x * x = x, and indicators of one
+        # categorical never both equal 1, so their products vanish: those sums are not computed.
+        self.binary = {self.names.index(n) for n in binary if n in self.names}
+        self.exclusive = [{self.names.index(n) for n in g if n in self.names} for g in exclusive]
         xs = [c.cast("double").alias(f"x{j}") for j, (_, c) in enumerate(covariates)]
         wcol = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
         base = intervals.select(*xs, F.col("start").cast("int").alias("start"),
@@ -107,7 +112,8 @@ class _CoxData:
         ).collect()[0]
         self.n_rows = int(totals["n_rows"] or 0)
         self.n_events = int(totals["n_events"] or 0)
-        self.means = [float(totals[f"s{j}"] or 0.0) / self.n_rows if self.n_rows else 0.0 for j in range(self.p)]
+        self.means = [0.0 if j in self.binary or not self.n_rows else float(totals[f"s{j}"] or 0.0) / self.n_rows
+                      for j in range(self.p)]
         # The Efron expansion emits one row per event; spread it over the cluster only
         # when there are enough events for that to pay off.
         if self.n_events < SPREAD_TIES_ABOVE:
@@ -124,7 +130,8 @@ class _CoxData:
         of thousands of client-side expression calls.
         """
         p = self.p
-        r = self.spark.sql(step_sql(self.view, p, self.means, beta, self.partitions)).collect()[0]
+        r = self.spark.sql(step_sql(self.view, p, self.means, beta, self.partitions, self.binary,
+                                    self.exclusive)).collect()[0]
         if r["min_a0"] is None or r["min_a0"] <= 0:
             raise FloatingPointError("risk set sum is not positive")
         ll = float(r["ll_eta"]) - float(r["log_a0"])
@@ -140,30 +147,53 @@ def _num(v: float) -> str:
     return f"({float(v)!r}D)"
 
 
-def step_sql(view: str, p: int, means: list[float], beta, partitions: int) -> str:
+def _pair_kind(j: int, k: int, binary: set[int], exclusive: list[set[int]]) -> str:
+    """'same' when x_j * x_j = x_j, 'zero' when x_j * x_k is always 0, else 'sum'."""
+    if j == k and j in binary:
+        return "same"
+    if j != k and any(j in g and k in g for g in exclusive):
+        return "zero"
+    return "sum"
+
+
+def step_sql(view: str, p: int, means: list[float], beta, partitions: int, binary: set[int] = frozenset(),
+             exclusive: list[set[int]] = ()) -> str:
     """SQL computing the Efron log-likelihood, score and information at ``beta``.
 
     Every group adds +z on its stop day and -z on its start day (one
     exploded pair of rows); the per-day sums accumulated from the last day
     down are the risk-set sums. Event sums ride along on the stop rows.
+    Second-moment sums are generated only for covariate pairs whose product is
+    not implied by the first moments (see ``_pair_kind``).
     """
     pairs = _pairs(p)
+    kinds = {(j, k): _pair_kind(j, k, set(binary), list(exclusive)) for j, k in pairs}
+    summed = [(j, k) for j, k in pairs if kinds[(j, k)] == "sum"]
     c = [f"c{j}" for j in range(p)]
     eta = " + ".join(f"{_num(beta[j])} * {c[j]}" for j in range(p)) or "0D"
     risk = {"r0": "sgn * w"}
     risk.update({f"r1_{j}": f"sgn * w * {c[j]}" for j in range(p)})
-    risk.update({f"r2_{j}_{k}": f"sgn * w * {c[j]} * {c[k]}" for j, k in pairs})
+    risk.update({f"r2_{j}_{k}": f"sgn * w * {c[j]} * {c[k]}" for j, k in summed})
     ev = {"d": "ev * n", "ll_eta": "ev * n * eta", "e0": "ev * w"}
     ev.update({f"sx_{j}": f"ev * n * {c[j]}" for j in range(p)})
     ev.update({f"e1_{j}": f"ev * w * {c[j]}" for j in range(p)})
-    ev.update({f"e2_{j}_{k}": f"ev * w * {c[j]} * {c[k]}" for j, k in pairs})
+    ev.update({f"e2_{j}_{k}": f"ev * w * {c[j]} * {c[k]}" for j, k in summed})
     daily = ", ".join(f"sum({e}) AS {n}" for n, e in {**risk, **ev}.items())
     cum = ", ".join(f"sum({n}) OVER desc_days AS {n}" for n in risk)
     ms = ", ".join(f"(r1_{j} - frac * e1_{j}) / a0 AS m{j}" for j in range(p))
+
+    def info_term(j: int, k: int) -> str:
+        kind = kinds[(j, k)]
+        if kind == "same":
+            return f"m{j} - m{j} * m{j}"
+        if kind == "zero":
+            return f"-(m{j} * m{k})"
+        return f"(r2_{j}_{k} - frac * e2_{j}_{k}) / a0 - m{j} * m{k}"
+
     final = (["sum(ln(a0)) AS log_a0", "min(a0) AS min_a0", "sum(CASE WHEN k = 0 THEN ll_eta END) AS ll_eta"]
              + [f"sum(CASE WHEN k = 0 THEN sx_{j} END) AS sx_{j}" for j in range(p)]
              + [f"sum(m{j}) AS u_{j}" for j in range(p)]
-             + [f"sum((r2_{j}_{k} - frac * e2_{j}_{k}) / a0 - m{j} * m{k}) AS i_{j}_{k}" for j, k in pairs])
+             + [f"sum({info_term(j, k)}) AS i_{j}_{k}" for j, k in pairs])
     centred = ", ".join(f"x{j} - {_num(means[j])} AS {c[j]}" for j in range(p))
     hint = f"/*+ REPARTITION({partitions}, day) */" if partitions else ""
     return f"""
@@ -190,16 +220,19 @@ def _solve(info: np.ndarray, u: np.ndarray) -> np.ndarray:
 
 
 def fit_cox(intervals: DataFrame, covariates: list[tuple[str, F.Column]], max_iter: int = 20,
-            eps: float = 1e-9, weight: str | None = None) -> CoxFit:
+            eps: float = 1e-9, weight: str | None = None, binary: tuple[str, ...] = (),
+            exclusive: tuple[tuple[str, ...], ...] = ()) -> CoxFit:
     """Fit a Cox model on counting-process ``intervals`` (start, stop, event columns).
 
     ``covariates`` are (term name, numeric column) pairs. Iterates from zero
     until the log-likelihood changes by at most ``eps`` relative, halving a
     step that lowers it; at most ``max_iter`` steps. Standard errors come from
     the inverse observed information. ``weight`` names an optional column
-    of row multiplicities (rows already grouped).
+    of row multiplicities (rows already grouped). ``binary`` names 0/1
+    covariates and ``exclusive`` groups of indicators of one categorical;
+    both only save work.
     """
-    data = _CoxData(intervals, covariates, weight)
+    data = _CoxData(intervals, covariates, weight, binary, exclusive)
     p = data.p
     names = data.names
     failed = CoxFit(names, [None] * p, [None] * p, data.n_events, "failed")
@@ -254,7 +287,7 @@ def adjusted_covariates(levels: list[str]) -> list[tuple[str, F.Column]]:
 
 def cox_crude(intervals: DataFrame) -> CoxFit:
     """Cox model on time-varying exposure alone."""
-    return fit_cox(intervals, crude_covariates())
+    return fit_cox(intervals, crude_covariates(), binary=("exposed",))
 
 
 def cox_adjusted(intervals: DataFrame) -> CoxFit:
@@ -263,7 +296,10 @@ def cox_adjusted(intervals: DataFrame) -> CoxFit:
     cols = ["exposed", "age_at_index", "baseline_screen_n", "region", "start", "stop", "event"]
     compact = cache(intervals.where(F.col("region").isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")))
     try:
-        return fit_cox(compact, adjusted_covariates(region_levels(compact)), weight="_n")
+        levels = region_levels(compact)
+        dummies = tuple(f"region{lv}" for lv in levels[1:])
+        return fit_cox(compact, adjusted_covariates(levels), weight="_n", binary=("exposed",) + dummies,
+                       exclusive=(dummies,))
     finally:
         compact.unpersist()
 

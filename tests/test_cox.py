@@ -79,7 +79,14 @@ def test_hand_worked_efron_case(spark):
 def test_step_statistics_match_brute_force(spark, data):
     df, X, start, stop, event = data
     covs = cox.adjusted_covariates(["Midwest", "South", "West"])
-    stats = cox._CoxData(df, covs)
+    plain = cox._CoxData(df, covs)
+    structured = cox._CoxData(df, covs, binary=("exposed", "regionSouth", "regionWest"),
+                              exclusive=(("regionSouth", "regionWest"),))
+    for stats in (plain, structured):
+        check_against_brute_force(stats, X, start, stop, event)
+
+
+def check_against_brute_force(stats, X, start, stop, event):
     try:
         for beta in (np.zeros(5), np.array([-0.5, 0.03, 0.1, -0.2, 0.3])):
             ll, u, info = stats.stats(beta)
