@@ -14,6 +14,7 @@ out-of-order arrivals converge to the same table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,17 +64,22 @@ class UpsertTable:
         """Apply ``batch`` as batch number ``batch_id`` (safe to repeat)."""
         base = self._manifest(before=batch_id)
         incoming = self._latest(batch.select(*self.schema.fieldNames())).withColumn("_bucket", self._bucket())
-        touched = sorted(r[0] for r in incoming.select("_bucket").distinct().collect())
-        if not touched:
-            self._commit(batch_id, base)
-            return
-        old_paths = [base[b] for b in touched if b in base]
-        if old_paths:
-            old = self.spark.read.schema(self.schema).parquet(*old_paths).withColumn("_bucket", self._bucket())
-            incoming = incoming.unionByName(old.select(*incoming.columns))
-        merged = self._latest(incoming).withColumn("_bucket", self._bucket())
-        out = f"{self.path}/data/batch={batch_id}"
-        merged.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(out)
+        incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = sorted(r[0] for r in incoming.select("_bucket").distinct().collect())
+            if not touched:
+                self._commit(batch_id, base)
+                return
+            old_paths = [base[b] for b in touched if b in base]
+            merged = incoming
+            if old_paths:
+                old = self.spark.read.schema(self.schema).parquet(*old_paths).withColumn("_bucket", self._bucket())
+                merged = self._latest(incoming.unionByName(old.select(*incoming.columns))).withColumn(
+                    "_bucket", self._bucket())
+            out = f"{self.path}/data/batch={batch_id}"
+            merged.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(out)
+        finally:
+            incoming.unpersist()
         new = dict(base)
         for b in touched:
             new[b] = f"{out}/_bucket={b}"
