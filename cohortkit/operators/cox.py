@@ -5,7 +5,7 @@ when start < t <= stop) with Efron's correction for tied event days, fitted by
 Newton-Raphson with step halving.
 
 Each Newton step is one Spark job over the intervals, grouped beforehand into
-(covariates, start, stop, event, count) rows and cached:
+(covariates, start, stop, event, count) rows and checkpointed:
 
 1. For the current coefficients every group gets w = n * exp(x'b) and the
    vector z = w * (1, x, x x'). It contributes +z at its stop day and -z at
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.sources.io import cache
+from cohortkit.sources.io import cache, materialize
 
 Z_95 = 1.959964
 # Event count above which the per-event Efron terms are computed in parallel partitions.
@@ -100,7 +100,8 @@ class _CoxData:
                                 wcol.alias("_w"))
         grouped = base.groupBy(*[f"x{j}" for j in range(self.p)], "start", "stop", "event").agg(
             F.sum("_w").alias("n"))
-        self.grouped = cache(grouped)
+        # The Newton loop reads this small table once per step: cut its lineage.
+        self.grouped = materialize(grouped, "cox_groups")
         self.spark = grouped.sparkSession
         self.view = f"cox_groups_{uuid.uuid4().hex}"
         self.grouped.createOrReplaceTempView(self.view)
@@ -121,7 +122,6 @@ class _CoxData:
 
     def release(self):
         self.spark.catalog.dropTempView(self.view)
-        self.grouped.unpersist()
 
     def stats(self, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """Log partial likelihood, score and information at ``beta`` (one Spark job).

@@ -15,7 +15,7 @@ from cohortkit.operators.claims import exact_quantiles
 from cohortkit.operators.quality import reconcile
 from cohortkit.operators.tableops import table_diff
 from cohortkit.plans.study import StudyRun, received_before
-from cohortkit.sources.io import materialize, output_path, write_csv, write_table
+from cohortkit.sources.io import cache, materialize, output_path, write_csv, write_table
 from cohortkit.sources.tables import load_tables
 from cohortkit.study import DEFAULT_STUDY, Study
 
@@ -111,9 +111,9 @@ def risk_sets(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY)
 
 
 def _fit_run(spark, data_dir, study) -> StudyRun:
-    """A run whose intervals are materialised once, so each Newton step reads stored rows."""
+    """A run whose intervals are persisted, so both models are fitted from one computation."""
     run = _run(spark, data_dir, study)
-    run.__dict__["intervals"] = materialize(run.intervals, "intervals")
+    run.__dict__["intervals"] = cache(run.intervals)
     return run
 
 
