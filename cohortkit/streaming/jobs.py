@@ -36,6 +36,17 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     return r.option("pathGlobFilter", name).parquet(parent)
 
 
+# Target bytes of input per upsert bucket, and the bounds of the bucket count.
+BYTES_PER_BUCKET = 128 * 1024 * 1024
+MIN_BUCKETS, MAX_BUCKETS = 4, 4096
+
+
+def buckets_for(spark: SparkSession, *paths: str) -> int:
+    """Bucket count for an upsert table fed from ``paths``: about one bucket per 128 MB of input."""
+    total = sum(fs.size_bytes(spark, p) for p in paths)
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-total // BYTES_PER_BUCKET)))
+
+
 def _state_dir(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) -> str:
     tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return output_path(spark, f"streams/{name}/{tag}", out_dir)
@@ -122,8 +133,9 @@ def run_claims_upsert_stream(spark: SparkSession, claims_path: str, target: str,
 def claims_upsert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current version of every claim line, maintained by streaming upserts."""
     root = _state_dir(spark, "claims_upsert", data_dir, out_dir)
-    table = run_claims_upsert_stream(spark, table_path(data_dir, "medical_claims"), f"{root}/target",
-                                     f"{root}/checkpoint")
+    src = table_path(data_dir, "medical_claims")
+    table = run_claims_upsert_stream(spark, src, f"{root}/target", f"{root}/checkpoint",
+                                     n_buckets=buckets_for(spark, src))
     return table.read()
 
 
@@ -167,9 +179,9 @@ def streaming_exposure_rollup(spark: SparkSession, data_dir: str, study: Study =
                               out_dir: str | None = None) -> DataFrame:
     """The exposure rollup as maintained by the streaming job."""
     root = _state_dir(spark, "exposure_rollup", data_dir, out_dir)
-    table = run_exposure_rollup_stream(
-        spark, table_path(data_dir, "vaccine_registry"), table_path(data_dir, "medical_claims"),
-        table_path(data_dir, "pharmacy_claims"), f"{root}/target", f"{root}/checkpoint", study)
+    srcs = [table_path(data_dir, t) for t in ("vaccine_registry", "medical_claims", "pharmacy_claims")]
+    table = run_exposure_rollup_stream(spark, *srcs, f"{root}/target", f"{root}/checkpoint", study,
+                                       n_buckets=buckets_for(spark, srcs[0]))
     return table.read().drop("_version")
 
 
@@ -216,5 +228,5 @@ def registry_weekly_doses_stream(spark: SparkSession, data_dir: str, out_dir: st
     """Weekly dose counts per feed as maintained by the streaming job."""
     root = _state_dir(spark, "weekly_doses", data_dir, out_dir)
     table = run_weekly_doses_stream(spark, table_path(data_dir, "vaccine_registry"), f"{root}/target",
-                                    f"{root}/checkpoint")
+                                    f"{root}/checkpoint", n_buckets=MIN_BUCKETS)
     return table.read().drop("_key", "_version")

@@ -34,7 +34,20 @@ class UpsertTable:
         self.key = key
         self.version = version
         self.schema = schema
-        self.n_buckets = n_buckets
+        # A table keeps the bucket count it was created with.
+        stored = self._stored_buckets()
+        self.n_buckets = stored or n_buckets
+
+    def _stored_buckets(self) -> int | None:
+        meta = f"{self.path}/_meta"
+        if not fs.exists(self.spark, f"{meta}/_SUCCESS"):
+            return None
+        return int(self.spark.read.schema("n_buckets int").json(meta).collect()[0][0])
+
+    def _write_meta(self) -> None:
+        if self._stored_buckets() is None:
+            (self.spark.createDataFrame([(self.n_buckets,)], "n_buckets int").coalesce(1)
+             .write.mode("overwrite").json(f"{self.path}/_meta"))
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.n_buckets)).cast("int")
@@ -86,6 +99,7 @@ class UpsertTable:
         self._commit(batch_id, new)
 
     def _commit(self, batch_id: int, manifest: dict[int, str]) -> None:
+        self._write_meta()
         rows = sorted(manifest.items())
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("overwrite").json(f"{self.path}/_manifest/batch={batch_id}"))

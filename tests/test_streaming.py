@@ -106,3 +106,18 @@ def test_weekly_doses_stream_counts_late_rows(spark, odd, work):
 def test_empty_upsert_table_reads_empty(spark, work):
     t = UpsertTable(spark, f"{work}/empty", "claim_id", "received_at", SCHEMAS["medical_claims"], 4)
     assert t.read().count() == 0
+
+
+def test_upsert_table_keeps_its_bucket_count(spark, odd, work):
+    claims = load_tables(spark, odd).medical_claims
+    first = SJ.claims_table(spark, f"{work}/t", n_buckets=4)
+    first.merge(claims, 0)
+    again = SJ.claims_table(spark, f"{work}/t", n_buckets=32)
+    assert again.n_buckets == 4
+    again.merge(claims, 1)
+    _same(again.read(), CL.current_claims(claims))
+
+
+def test_bucket_count_follows_input_size(spark, odd):
+    assert SJ.buckets_for(spark, f"{odd}/medical_claims.parquet") == SJ.MIN_BUCKETS
+    assert SJ.buckets_for(spark, f"{odd}/no-such-table.parquet") == SJ.MIN_BUCKETS
