@@ -15,7 +15,7 @@ from cohortkit.operators.claims import exact_quantiles
 from cohortkit.operators.quality import reconcile
 from cohortkit.operators.tableops import table_diff
 from cohortkit.plans.study import StudyRun, received_before
-from cohortkit.sources.io import cache, materialize, output_path, write_csv, write_table
+from cohortkit.sources.io import materialize, output_path, write_csv, write_table
 from cohortkit.sources.tables import load_tables
 from cohortkit.study import DEFAULT_STUDY, Study
 
@@ -40,16 +40,25 @@ def first_product(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STU
     return X.first_product(t.vaccine_registry, t.medical_claims, study)
 
 
+def _written(run: StudyRun, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df``, release the run's persisted stages and return the written table."""
+    out = write_table(df, path)
+    run.release()
+    return out
+
+
 def classify_exposure(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY,
                       out_dir: str | None = None) -> DataFrame:
     """Exposure status and timing per cohort member; writes the exposure table."""
-    return write_table(_run(spark, data_dir, study).exposure, output_path(spark, "exposure", out_dir))
+    run = _run(spark, data_dir, study)
+    return _written(run, run.exposure, output_path(spark, "exposure", out_dir))
 
 
 def followup_windows(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY,
                      out_dir: str | None = None) -> DataFrame:
     """Follow-up window and protection onset per cohort member; writes the followup table."""
-    return write_table(_run(spark, data_dir, study).followup, output_path(spark, "followup", out_dir))
+    run = _run(spark, data_dir, study)
+    return _written(run, run.followup, output_path(spark, "followup", out_dir))
 
 
 def exposure_summary(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -70,14 +79,15 @@ def baseline_screening_count(spark: SparkSession, data_dir: str, study: Study =
 def build_analysis_set(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY,
                        out_dir: str | None = None) -> DataFrame:
     """Analysis set with event, exit date, days at risk and covariates; writes it."""
-    return write_table(_run(spark, data_dir, study).analysis_set, output_path(spark, "analysis_set", out_dir))
+    run = _run(spark, data_dir, study)
+    return _written(run, run.analysis_set, output_path(spark, "analysis_set", out_dir))
 
 
 def outcome_summary(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY,
                     out_dir: str | None = None) -> DataFrame:
     """Members, events and person-years by ever-vaccinated status; writes a CSV."""
-    out = O.outcome_summary(_run(spark, data_dir, study).analysis_set, study)
-    out = write_table(out, output_path(spark, "outcome_summary", out_dir))
+    run = _run(spark, data_dir, study)
+    out = _written(run, O.outcome_summary(run.analysis_set, study), output_path(spark, "outcome_summary", out_dir))
     write_csv(out, output_path(spark, "outcome_summary_csv", out_dir), order_by=["exposure_status"])
     return out
 
@@ -90,8 +100,8 @@ def split_intervals(spark: SparkSession, data_dir: str, study: Study = DEFAULT_S
 def incidence_rates(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY,
                     out_dir: str | None = None) -> DataFrame:
     """Incidence per 1,000 person-years by time-varying exposure; writes a CSV."""
-    out = SV.incidence_rates(_run(spark, data_dir, study).intervals, study)
-    out = write_table(out, output_path(spark, "incidence_rates", out_dir))
+    run = _run(spark, data_dir, study)
+    out = _written(run, SV.incidence_rates(run.intervals, study), output_path(spark, "incidence_rates", out_dir))
     write_csv(out, output_path(spark, "incidence_rates_csv", out_dir), order_by=["group"])
     return out
 
@@ -99,8 +109,8 @@ def incidence_rates(spark: SparkSession, data_dir: str, study: Study = DEFAULT_S
 def kaplan_meier_curve(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY,
                        out_dir: str | None = None) -> DataFrame:
     """Kaplan-Meier cumulative incidence by ever-vaccinated status; writes the curve data."""
-    out = SV.kaplan_meier(_run(spark, data_dir, study).analysis_set, study=study)
-    out = write_table(out, output_path(spark, "km_curve", out_dir))
+    run = _run(spark, data_dir, study)
+    out = _written(run, SV.kaplan_meier(run.analysis_set, study=study), output_path(spark, "km_curve", out_dir))
     write_csv(out, output_path(spark, "km_curve_csv", out_dir), order_by=["group", "time_years"])
     return out
 
@@ -113,29 +123,38 @@ def risk_sets(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY)
 def _fit_run(spark, data_dir, study) -> StudyRun:
     """A run whose intervals are persisted, so both models are fitted from one computation."""
     run = _run(spark, data_dir, study)
-    run.__dict__["intervals"] = cache(run.intervals)
+    run.__dict__["intervals"] = run.keep(run.intervals)
     return run
 
 
+def _fitted(spark, data_dir, study, result):
+    """Fit on a run, release its persisted stages, return ``result(run)`` (driver-side rows)."""
+    run = _fit_run(spark, data_dir, study)
+    try:
+        return result(run)
+    finally:
+        run.release()
+
+
 def cox_crude(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Crude Cox hazard ratio for time-varying exposure."""
-    return _fit_run(spark, data_dir, study).crude_fit.to_df(spark)
+    return _fitted(spark, data_dir, study, lambda run: run.crude_fit.to_df(spark))
 
 
 def cox_adjusted(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Cox hazard ratios adjusted for age, region and baseline screening."""
-    return _fit_run(spark, data_dir, study).adjusted_fit.to_df(spark)
+    return _fitted(spark, data_dir, study, lambda run: run.adjusted_fit.to_df(spark))
 
 
 def vaccine_effectiveness(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """HR and VE with 95% intervals for the crude and adjusted models."""
-    return _fit_run(spark, data_dir, study).effectiveness()
+    return _fitted(spark, data_dir, study, lambda run: run.effectiveness())
 
 
 def cox_coefficients(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY,
                      out_dir: str | None = None) -> DataFrame:
     """Every fitted term of both models; writes the coefficient table."""
-    out = _fit_run(spark, data_dir, study).coefficients()
+    out = _fitted(spark, data_dir, study, lambda run: run.coefficients())
     return write_table(out, output_path(spark, "cox_coefficients", out_dir))
 
 
@@ -231,6 +250,7 @@ def product_specific_effectiveness(spark: SparkSession, data_dir: str, study: St
         n_members = sub.select("member_id").distinct().count()
         for r in cox.effectiveness_rows(fits):
             rows.append((p.name, r[0], n_members) + tuple(r[1:]))
+    run.release()
     schema = T.StructType([T.StructField("product", T.StringType()), T.StructField("model", T.StringType()),
                            T.StructField("n_members", T.LongType())] + list(cox.EFFECT_SCHEMA.fields[1:]))
     return spark.createDataFrame(rows, schema)

@@ -29,6 +29,7 @@ class StudyRun:
         self.tables = tables
         self.study = study
         self.stage_dir = stage_dir.rstrip("/") if stage_dir else None
+        self._persisted: list[DataFrame] = []
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         if self.stage_dir is None:
@@ -44,7 +45,21 @@ class StudyRun:
         """
         if self.stage_dir is not None:
             return write_table(df, f"{self.stage_dir}/{name}")
-        return cache(df)
+        df = cache(df)
+        self._persisted.append(df)
+        return df
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Persist ``df`` for reuse and release it with the run's other stages."""
+        df = cache(df)
+        self._persisted.append(df)
+        return df
+
+    def release(self) -> None:
+        """Drop the persisted stages; call once nothing still to be run reads them."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
     @cached_property
     def claim_days(self) -> DataFrame:
