@@ -121,3 +121,10 @@ def test_upsert_table_keeps_its_bucket_count(spark, odd, work):
 def test_bucket_count_follows_input_size(spark, odd):
     assert SJ.buckets_for(spark, f"{odd}/medical_claims.parquet") == SJ.MIN_BUCKETS
     assert SJ.buckets_for(spark, f"{odd}/no-such-table.parquet") == SJ.MIN_BUCKETS
+
+
+def test_streaming_queries_are_idempotent_on_rerun(spark, sf001, work):
+    for job in (SJ.claims_upsert_stream, SJ.streaming_registry_qc, SJ.registry_weekly_doses_stream):
+        first = sorted(rows_of(job(spark, sf001, out_dir=work)), key=repr)
+        second = sorted(rows_of(job(spark, sf001, out_dir=work)), key=repr)
+        assert first == second and len(first) > 0, job.__name__
