@@ -41,10 +41,12 @@ def first_product(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STU
 
 
 def _written(run: StudyRun, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df``, release the run's persisted stages and return the written table."""
-    out = write_table(df, path)
-    run.release()
-    return out
+    """Write ``df`` and return the written table.
+
+    The run's persisted stages stay cached: a later job on the same data in
+    this session finds them by plan equality instead of recomputing them.
+    """
+    return write_table(df, path)
 
 
 def classify_exposure(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY,
@@ -128,12 +130,8 @@ def _fit_run(spark, data_dir, study) -> StudyRun:
 
 
 def _fitted(spark, data_dir, study, result):
-    """Fit on a run, release its persisted stages, return ``result(run)`` (driver-side rows)."""
-    run = _fit_run(spark, data_dir, study)
-    try:
-        return result(run)
-    finally:
-        run.release()
+    """Fit on a run and return ``result(run)`` (driver-side rows)."""
+    return result(_fit_run(spark, data_dir, study))
 
 
 def cox_crude(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -250,7 +248,6 @@ def product_specific_effectiveness(spark: SparkSession, data_dir: str, study: St
         n_members = sub.select("member_id").distinct().count()
         for r in cox.effectiveness_rows(fits):
             rows.append((p.name, r[0], n_members) + tuple(r[1:]))
-    run.release()
     schema = T.StructType([T.StructField("product", T.StringType()), T.StructField("model", T.StringType()),
                            T.StructField("n_members", T.LongType())] + list(cox.EFFECT_SCHEMA.fields[1:]))
     return spark.createDataFrame(rows, schema)

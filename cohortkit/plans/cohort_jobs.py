@@ -82,7 +82,6 @@ def build_cohort(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUD
     cohort = write_table(run.cohort, output_path(spark, "cohort", out_dir))
     attr = write_table(run.attrition, output_path(spark, "attrition", out_dir))
     write_csv(attr, output_path(spark, "attrition_csv", out_dir), order_by=["step"])
-    run.release()
     final = attr.where(F.col("step") == 6).select("n_remaining").collect()
     n_final = final[0][0] if final else 0
     n_cohort = cohort.count()

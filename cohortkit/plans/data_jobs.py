@@ -122,5 +122,4 @@ def full_study_run(spark: SparkSession, data_dir: str, study: Study = DEFAULT_ST
     n["qc_summary"] = write_table(Q.qc_summary(recon), f"{root}/qc_summary").count()
     n["qc_breakdown"] = write_table(Q.qc_breakdown(recon), f"{root}/qc_breakdown").count()
     n["feasibility_report"] = write_table(FE.feasibility_report(t, study), f"{root}/feasibility_report").count()
-    run.release()
     return spark.createDataFrame(list(n.items()), "output_name string, n_rows bigint")

@@ -40,8 +40,10 @@ class StudyRun:
         """A stage several later steps read: written when staging, else persisted.
 
         The persisted copy is computed once, on first use, and shared by every
-        later reference (also several references within one query); a lost
-        executor's blocks are recomputed from the lineage.
+        later reference (also several references within one query, and later
+        jobs in the session over the same data, which Spark matches by plan);
+        a lost executor's blocks are recomputed from the lineage. ``release``
+        (or ``spark.catalog.clearCache()``) drops them.
         """
         if self.stage_dir is not None:
             return write_table(df, f"{self.stage_dir}/{name}")
