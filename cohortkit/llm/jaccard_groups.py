@@ -52,8 +52,8 @@ def _bands(sets: list[np.ndarray]) -> np.ndarray:
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set size, digest and bands of each document."""
     for whole in batches:
-        for start in range(0, whole.num_rows, 1000):
-            b = whole.slice(start, 1000)
+        for start in range(0, whole.num_rows, 300):
+            b = whole.slice(start, 300)
             sets = list(shingle_sets(b.column("_text").to_pylist()))
             sizes = np.array([len(s) for s in sets], np.int64)
             digests = [np.array([s.sum(), np.bitwise_xor.reduce(s * (s >> np.uint64(32))), len(s)], np.uint64).tobytes()
@@ -68,8 +68,8 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for start in range(0, whole.num_rows, 1000):
-            b = whole.slice(start, 1000)
+        for start in range(0, whole.num_rows, 300):
+            b = whole.slice(start, 300)
             sets = shingle_sets(b.column("_text").to_pylist())
             yield pa.RecordBatch.from_arrays([b.column("id"), pa.array([s.tobytes() for s in sets], pa.binary())],
                                              ["id", "tokens"])

@@ -14,7 +14,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-PIECES = 700_000
+PIECES = 400_000
 AT_ONCE = 2000
 
 

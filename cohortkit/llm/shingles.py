@@ -17,7 +17,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingle_sets(texts: list[bytes | None], slice_bytes: int = 4_000_000) -> Iterator[np.ndarray]:
+def shingle_sets(texts: list[bytes | None], slice_bytes: int = 1_000_000) -> Iterator[np.ndarray]:
     """The distinct 5-word shingles of each text, in order, hashed and sorted.
 
     A-Z count as lower case and words end at ASCII white space. A text of fewer

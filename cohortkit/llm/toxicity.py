@@ -29,7 +29,7 @@ class _StemIds(dict):
     """Feature ids by stem, filled as stems are met."""
 
     def __missing__(self, stem: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         self[stem] = code = zlib.crc32(stem.encode()) % STEM_SPACE
         return code
@@ -67,21 +67,18 @@ class _Linear:
         return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
-def _fit_linear(flat: np.ndarray, rows: np.ndarray, y: np.ndarray, earlier: np.ndarray,
+def _fit_linear(flat: np.ndarray, rows: np.ndarray, width: int, y: np.ndarray, earlier: np.ndarray,
                 steps: int = 300, ridge: float = 1e-3) -> _Linear:
     """Logistic regression on the stems that are associated with the label.
 
-    Stems are kept when their positive documents differ from the expected
-    number by more than four standard deviations; rows may repeat no stem.
+    ``flat`` numbers the stems below ``width``. Stems are kept when their positive documents
+    differ from the expected number by more than four standard deviations.
     """
     n, share = len(y), float(y.mean()) if len(y) else 0.0
-    stems, col = np.unique(flat, return_inverse=True)
-    seen, positive = np.bincount(col, minlength=len(stems)), np.bincount(col, y[rows], len(stems))
-    keep = np.abs(positive - seen * share) > 4 * np.sqrt(seen * share * (1 - share) + 1e-9)
-    keep &= seen >= 4
-    place = np.cumsum(keep) - 1
-    use = keep[col]
-    col, row, k = place[col[use]], rows[use], int(keep.sum())
+    seen, positive = np.bincount(flat, minlength=width), np.bincount(flat[y[rows] > 0], minlength=width)
+    keep = (np.abs(positive - seen * share) > 4 * np.sqrt(seen * share * (1 - share) + 1e-9)) & (seen > 0)
+    use = keep[flat]
+    col, row, k = (np.cumsum(keep) - 1)[flat[use]], rows[use], int(keep.sum())
     w, c, b = np.zeros(k), np.zeros(earlier.shape[1]), float(np.log((share + 1e-4) / (1 - share + 1e-4)))
     size = np.bincount(row, minlength=n).max(initial=0) + earlier.shape[1] + 1
     rate = 4.0 / np.maximum(np.bincount(col, minlength=k), 1) / np.sqrt(size)
@@ -96,29 +93,35 @@ def _fit_linear(flat: np.ndarray, rows: np.ndarray, y: np.ndarray, earlier: np.n
         w = at_w - rate * (np.bincount(col, error[row], k) + ridge * n * at_w / max(k, 1))
         c = at_c - rest * (earlier.T @ error + ridge * at_c)
         b = at_b - rest * error.sum()
-    return _Linear(stems[keep].astype(np.int32), w, c, b)
+    return _Linear(np.flatnonzero(keep).astype(np.int32), w, c, b)
 
 
-def fit_chain(features: list[np.ndarray], labels: np.ndarray, folds: int = 3) -> list[_Linear]:
+def fit_chain(features: list[np.ndarray], labels: np.ndarray, folds: int = 3, least: int = 4) -> list[_Linear]:
     """Fit one model per column of ``labels`` (0/1), in order.
 
-    ``features`` holds the stem ids of each training document.
+    ``features`` holds the stem ids of each training document; stems in fewer than ``least`` documents are ignored.
     """
     n, fold = len(features), np.arange(len(features)) % folds
-    rows = np.repeat(np.arange(n), [len(x) for x in features])
+    rows = np.repeat(np.arange(n, dtype=np.int32), [len(x) for x in features])
     flat = np.concatenate(features) if n else np.zeros(0, np.int32)
+    common = np.bincount(flat, minlength=STEM_SPACE) >= least
+    stems, place = np.flatnonzero(common).astype(np.int32), (np.cumsum(common) - 1).astype(np.int32)
+    use = common[flat]
+    flat, rows = place[flat[use]], rows[use]
     earlier, chain = np.zeros((n, 0)), []
     for k in range(labels.shape[1]):
         y = labels[:, k].astype(float)
-        chain.append(_fit_linear(flat, rows, y, earlier))
+        chain.append(_fit_linear(flat, rows, len(stems), y, earlier))
         if k + 1 < labels.shape[1]:
             out = np.zeros(n)
             for f in range(folds):
                 train, test = fold != f, fold == f
-                place = np.cumsum(train) - 1
-                part = _fit_linear(flat[train[rows]], place[rows[train[rows]]], y[train], earlier[train])
+                number, own = np.cumsum(train) - 1, train[rows]
+                part = _fit_linear(flat[own], number[rows[own]], len(stems), y[train], earlier[train])
                 out[test] = part.predict(flat, rows, n, earlier)[test]
             earlier = np.column_stack([earlier, out])
+    for model in chain:
+        model.stems = stems[model.stems]
     return chain
 
 
@@ -133,7 +136,7 @@ def score_batch(chain: list[_Linear], texts: list[str | None]) -> np.ndarray:
     return earlier
 
 
-def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows: int = 20_000,
+def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows: int = 12_000,
                 doc_id: str = "doc_id", text: str = "text") -> list[_Linear]:
     """Fit the chain on at most ``sample_rows`` labelled documents.
 
@@ -172,8 +175,8 @@ def score_documents(docs: DataFrame, chain: list[_Linear], categories: list[str]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, 500):
-                b = whole.slice(start, 500)
+            for start in range(0, whole.num_rows, 200):
+                b = whole.slice(start, 200)
                 p = score_batch(sent.value, b.column(given.index(text)).to_pylist())
                 yield pa.RecordBatch.from_arrays([*b.columns, *[pa.array(p[:, k]) for k in range(len(names))]],
                                                  [*given, *names])
