@@ -9,8 +9,6 @@ copied from then on. Other texts are encoded whole.
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 from tokenizers import Tokenizer
 
@@ -118,15 +116,3 @@ class PieceEncoder:
             for i, end, size in zip(regular, np.cumsum(sizes).tolist(), sizes.tolist(), strict=True):
                 out[i] = ids[end - size + 1:end]  # without the line break put before the text
         return out
-
-
-_ENCODERS: dict[int, PieceEncoder] = {}
-
-
-def encoder(vocabulary: str) -> PieceEncoder:
-    """The encoder of a vocabulary (the text of its file), kept for the next task of this Python worker."""
-    key = zlib.crc32(vocabulary.encode())
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = PieceEncoder(vocabulary)
-    return _ENCODERS[key]

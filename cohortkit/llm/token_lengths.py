@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm.piece_encoder import encoder
+from cohortkit.llm.piece_encoder import PieceEncoder
 
 
 def encoded_lengths(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
@@ -21,9 +21,10 @@ def encoded_lengths(docs: DataFrame, vocabulary: str, text: str = "text") -> Dat
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tool = PieceEncoder(sent.value)
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
-                found = encoder(sent.value).encode(whole.column(0).slice(start, 500).to_pylist())
+                found = tool.encode(whole.column(0).slice(start, 500).to_pylist())
                 yield pa.RecordBatch.from_arrays([pa.array([len(ids) for ids in found], pa.int64())], ["n_tokens"])
 
     return docs.select(text).mapInArrow(measure, "n_tokens long")

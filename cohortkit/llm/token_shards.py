@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.perfect_hash import PerfectHash
-from cohortkit.llm.piece_encoder import encoder
+from cohortkit.llm.piece_encoder import PieceEncoder
 
 KEYS_PER_INDEX = 250_000
 SLICE = 500
@@ -63,7 +63,7 @@ def write_store(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 0,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = TaskContext.get()
         name = f"{context.partitionId():06d}-{context.taskAttemptId()}"
-        tool, ends, ids_file, place = encoder(sent.value), 0, None, 0
+        tool, ends, ids_file, place = PieceEncoder(sent.value), 0, None, 0
         kind = np.dtype("<u2" if tool.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         all_ends = []
         for whole in batches:
