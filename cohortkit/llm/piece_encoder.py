@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 from tokenizers import Tokenizer
 
-PIECES = 400_000
+PIECES = 200_000
 AT_ONCE = 2000
 
 
