@@ -41,11 +41,7 @@ def first_product(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STU
 
 
 def _written(run: StudyRun, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` and return the written table.
-
-    The run's persisted stages stay cached: a later job on the same data in
-    this session finds them by plan equality instead of recomputing them.
-    """
+    """Write ``df`` and return the written table."""
     return write_table(df, path)
 
 
@@ -230,20 +226,18 @@ def product_specific_effectiveness(spark: SparkSession, data_dir: str, study: St
 
     A vaccinated member's product is the one named by the earliest evidence
     with a known product (lowest name on a tie). For each product the crude
-    and adjusted Cox models are fitted on the intervals of unvaccinated
-    members and of members whose first product is that one; members first
-    vaccinated with another product, or only with unknown codes, are left
-    out of that product's fit.
+    and adjusted Cox models are fitted on all unexposed time, including that
+    of members vaccinated later, and on the exposed time of members whose first
+    product is that one.
     """
     t = load_tables(spark, data_dir)
     run = StudyRun(t, study)
     firsts = (product_evidence(t, study).where(F.col("product").isNotNull())
               .groupBy("member_id").agg(F.min(F.struct("d", "product"))["product"].alias("first_product")))
-    iv = run.intervals.join(run.analysis_set.select("member_id", "exposure_status"), "member_id")
-    iv = materialize(iv.join(firsts, "member_id", "left"), "product_intervals")
+    iv = materialize(run.intervals.join(firsts, "member_id", "left"), "product_intervals")
     rows = []
     for p in study.products:
-        sub = iv.where((F.col("exposure_status") == "unvaccinated") | (F.col("first_product") == p.name))
+        sub = iv.where((F.col("exposed") == 0) | (F.col("first_product") == p.name))
         fits = [(cox.CRUDE_LABEL, cox.cox_crude(sub)), (cox.ADJUSTED_LABEL, cox.cox_adjusted(sub))]
         n_members = sub.select("member_id").distinct().count()
         for r in cox.effectiveness_rows(fits):

@@ -18,7 +18,7 @@ from cohortkit.operators import exposure as X
 from cohortkit.operators import outcomes as O
 from cohortkit.operators import survival as SV
 from cohortkit.operators import cox
-from cohortkit.sources.io import cache, write_table
+from cohortkit.sources.io import materialize, write_table
 from cohortkit.study import DEFAULT_STUDY, Study
 
 
@@ -29,44 +29,24 @@ class StudyRun:
         self.tables = tables
         self.study = study
         self.stage_dir = stage_dir.rstrip("/") if stage_dir else None
-        self._persisted: list[DataFrame] = []
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         if self.stage_dir is None:
             return df
         return write_table(df, f"{self.stage_dir}/{name}")
 
-    def _reused(self, name: str, df: DataFrame) -> DataFrame:
-        """A stage several later steps read: written when staging, else persisted.
-
-        The persisted copy is computed once, on first use, and shared by every
-        later reference (also several references within one query, and later
-        jobs in the session over the same data, which Spark matches by plan);
-        a lost executor's blocks are recomputed from the lineage. ``release``
-        (or ``spark.catalog.clearCache()``) drops them.
-        """
-        if self.stage_dir is not None:
-            return write_table(df, f"{self.stage_dir}/{name}")
-        df = cache(df)
-        self._persisted.append(df)
-        return df
-
     def keep(self, df: DataFrame) -> DataFrame:
-        """Persist ``df`` for reuse and release it with the run's other stages."""
-        df = cache(df)
-        self._persisted.append(df)
-        return df
+        """Compute ``df`` once for several fits and cut its lineage.
 
-    def release(self) -> None:
-        """Drop the persisted stages; call once nothing still to be run reads them."""
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
+        Nothing stays cached in the session: Spark would reuse it for later jobs on
+        the same paths, also after the files have changed.
+        """
+        return materialize(df)
 
     @cached_property
     def claim_days(self) -> DataFrame:
         """Outcome, screening and vaccine claim lines per member and day (one claims scan)."""
-        return self._reused("claim_days", O.study_claim_days(self.tables.medical_claims, self.study))
+        return self._stage("claim_days", O.study_claim_days(self.tables.medical_claims, self.study))
 
     @cached_property
     def first_outcome(self) -> DataFrame:
@@ -76,7 +56,7 @@ class StudyRun:
     @cached_property
     def entries(self) -> DataFrame:
         """Cohort entry per member (shared by the cohort and the eligibility flags)."""
-        return self._reused("entries", C.study_entries(self.tables.enrollment, self.study))
+        return self._stage("entries", C.study_entries(self.tables.enrollment, self.study))
 
     @cached_property
     def flags(self) -> DataFrame:
@@ -88,7 +68,7 @@ class StudyRun:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return self._reused("cohort", C.build_cohort(self.tables, self.study, self.first_outcome, self.entries))
+        return self._stage("cohort", C.build_cohort(self.tables, self.study, self.first_outcome, self.entries))
 
     @cached_property
     def evidence(self) -> DataFrame:

@@ -52,6 +52,10 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> No
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", 2_000_000)  # a file with line breaks in values is read by one task
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
@@ -74,6 +78,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .option("header", True)
             .option("nullValue", "\u0000")
             .option("emptyValue", "")
+            .option("escape", '"')
+            .option("multiLine", True)
             .option("dateFormat", "yyyy-MM-dd")
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
             .option("mode", "FAILFAST")

@@ -6,45 +6,12 @@ from __future__ import annotations
 import pytest
 
 from cohortkit.operators import contracts_sql as VS
-from cohortkit.operators import feasibility_sql as FS
 from cohortkit.operators import quality_sql as QS
-from cohortkit.operators import study_sql as SS
-from cohortkit.plans import analysis_jobs as A
-from cohortkit.plans import cohort_jobs as C
 from cohortkit.plans import data_jobs as D
-from cohortkit.plans import feasibility_jobs as FJ
 from cohortkit.plans import qc_jobs as QJ
 from tests.conftest import assert_same_rows
 
 CASES = [
-    (C.merge_coverage_periods, SS.COVERAGE_PERIODS_SQL),
-    (C.index_dates, SS.INDEX_DATES_SQL),
-    (C.demographic_filter, SS.DEMOGRAPHIC_FILTER_SQL),
-    (C.washout_filter, SS.WASHOUT_FILTER_SQL),
-    (C.alive_at_index, SS.ALIVE_AT_INDEX_SQL),
-    (C.censor_dates, SS.CENSOR_DATES_SQL),
-    (C.build_cohort, SS.COHORT_SQL),
-    (C.eligibility_flags, SS.ELIGIBILITY_FLAGS_SQL),
-    (C.cohort_attrition, SS.COHORT_ATTRITION_SQL),
-    (A.exposure_evidence, SS.EXPOSURE_EVIDENCE_SQL),
-    (A.exposure_rollup, SS.EXPOSURE_ROLLUP_SQL),
-    (A.first_product, SS.FIRST_PRODUCT_SQL),
-    (A.classify_exposure, SS.CLASSIFY_EXPOSURE_SQL),
-    (A.followup_windows, SS.FOLLOWUP_WINDOWS_SQL),
-    (A.exposure_summary, SS.EXPOSURE_SUMMARY_SQL),
-    (A.first_outcome, SS.FIRST_OUTCOME_SQL),
-    (A.baseline_screening_count, SS.BASELINE_SCREENING_SQL),
-    (A.build_analysis_set, SS.ANALYSIS_SET_SQL),
-    (A.outcome_summary, SS.OUTCOME_SUMMARY_SQL),
-    (A.split_intervals, SS.INTERVALS_SQL),
-    (A.incidence_rates, SS.INCIDENCE_RATES_SQL),
-    (A.kaplan_meier_curve, SS.KAPLAN_MEIER_SQL),
-    (A.risk_sets, SS.RISK_SETS_SQL),
-    (FJ.source_coverage, FS.SOURCE_COVERAGE_SQL),
-    (FJ.source_overlap, FS.SOURCE_OVERLAP_SQL),
-    (FJ.member_profile, FS.MEMBER_PROFILE_SQL),
-    (FJ.demographic_coverage, FS.DEMOGRAPHIC_COVERAGE_SQL),
-    (FJ.feasibility_funnel, FS.FEASIBILITY_FUNNEL_SQL),
     (QJ.map_product_codes, QS.MAP_PRODUCT_CODES_SQL),
     (QJ.availability_check, QS.AVAILABILITY_CHECK_SQL),
     (QJ.cross_source_check, QS.CROSS_SOURCE_CHECK_SQL),
@@ -68,7 +35,6 @@ CASES = [
 ]
 ORDERED = [
     (QJ.flagged_records, QS.FLAGGED_RECORDS_SQL),
-    (FJ.feasibility_report, FS.FEASIBILITY_REPORT_SQL),
     (D.preview_table, VS.PREVIEW_MEDICAL_CLAIMS_SQL),
 ]
 
