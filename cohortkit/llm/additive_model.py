@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.llm.storage import bound_batches
+
 BINS, PAIR_BINS = 32, 8
 FEATURES = ("words", "word_length", "distinct_words", "distinct_triples", "lines", "distinct_lines", "upper", "digits",
             "stops", "symbols", "doubled_marks", "most_frequent_byte")
@@ -123,6 +125,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_rows: int = 20_000,
                   doc_id: str = "doc_id", text: str = "text") -> AdditiveModel:
     """Fit to at most ``sample_rows`` labelled documents: those whose hashed id is smallest. Null labels are not used."""
+    bound_batches(docs.sparkSession)
     known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("y")).dropna().orderBy(F.xxhash64("id"), "y").limit(sample_rows)
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(known), "id").select(
         F.xxhash64("id").alias("id"), "y", "text")
@@ -132,6 +135,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", sa
 
 def score_quality(docs: DataFrame, model: AdditiveModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, score) of every whole text; an empty or null text is scored by its zero features."""
+    bound_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
     kind = docs.schema[doc_id].dataType.simpleString()
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.components import components
 from cohortkit.llm.shingles import shingle_sets
-from cohortkit.llm.storage import stored
+from cohortkit.llm.storage import bound_batches, stored
 
 BANDS, BAND_ROWS = 40, 4
 PART_SIZE = 256
@@ -145,6 +145,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id"
     """
     if percent < 80:
         raise ValueError("bands are laid out for a similarity of 80 percent or more")
+    bound_batches(docs.sparkSession)
     given = docs.select(F.col(doc_id).alias("_id"), F.encode(F.col(text), "utf-8").alias("_text"))
     kind = given.schema["_id"].dataType.simpleString()
     profiles = stored(given.mapInArrow(_profiles, f"id {kind}, n_shingles long, digest binary, bands array<long>"), "profiles")

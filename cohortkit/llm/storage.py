@@ -1,4 +1,4 @@
-"""Work folders that every executor can read."""
+"""Work folders that every executor can read, and batches that fit its memory."""
 
 from __future__ import annotations
 
@@ -6,6 +6,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session names a batch size itself.
+
+    Spark's default of 64 MB is held several times over by each task, in the JVM and in Python.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder path on shared storage: under ``spark.checkpoint.dir``, else the warehouse."""

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.piece_encoder import PieceEncoder
+from cohortkit.llm.storage import bound_batches
 
 
 def encoded_lengths(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """The number of ids (``n_tokens``) of every whole text; a null text has none."""
+    bound_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

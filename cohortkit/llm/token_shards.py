@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.perfect_hash import PerfectHash
 from cohortkit.llm.piece_encoder import PieceEncoder
+from cohortkit.llm.storage import bound_batches
 
 KEYS_PER_INDEX = 250_000
 SLICE = 500
@@ -58,6 +59,7 @@ def write_store(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 0,
     empty and has the end id only; a null key is a key like others. Documents may share a key.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     sent = spark.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

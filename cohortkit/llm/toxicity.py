@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.llm.storage import bound_batches
+
 STEM_SPACE = 1 << 22
 WORDS = re.compile(r"[^\W\d_]{3,}")
 SYMBOL_RUNS = re.compile(r"[^\w\s]{2,}")
@@ -144,6 +146,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sampl
     a null label are not used. The sample is the rows whose hashed id is
     smallest, so a rerun takes the same ones.
     """
+    bound_batches(docs.sparkSession)
     known = labels.select(F.col(doc_id).alias("_id"), *[F.col(c).cast("int").alias(f"_y{k}") for k, c in enumerate(categories)])
     known = (known.dropna().withColumn("_at", F.xxhash64("_id")).orderBy("_at", *[f"_y{k}" for k in range(len(categories))])
              .limit(sample_rows))
@@ -168,6 +171,7 @@ def score_documents(docs: DataFrame, chain: list[_Linear], categories: list[str]
 
     A null text counts as empty. Columns of ``docs`` with these names are replaced.
     """
+    bound_batches(docs.sparkSession)
     names = [f"p_{c}" for c in categories]
     kept = docs.drop(*names)
     given = kept.columns
