@@ -20,17 +20,21 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty if it does not exist)."""
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of ``path`` (empty if it does not exist)."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
-    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return sorted(st.getPath().getName() for st in fs.listStatus(p))
 
 
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """Total bytes under ``path`` (0 if it does not exist)."""
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return 0
-    return int(fs.getContentSummary(p).getLength())
+    fs.create(p).close()
+
+
+def modified(spark: SparkSession, uri: str) -> int | None:
+    """Time of a file's last change in milliseconds, None if it does not exist. ``uri`` is URL-encoded."""
+    fs, p = _fs(spark, spark._jvm.java.net.URI(uri))
+    return int(fs.getFileStatus(p).getModificationTime()) if fs.exists(p) else None

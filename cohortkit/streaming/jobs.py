@@ -4,7 +4,7 @@ Each job reads a table folder as a file stream (new files are new batches),
 keeps its progress in a checkpoint folder and writes to a sink that survives
 restarts. The ``run_*`` functions take explicit paths; the query functions
 place checkpoints and outputs under the output root, in a folder derived
-from the input path so different inputs never share state.
+from the input path and the study, so different inputs and settings never share state.
 """
 
 from __future__ import annotations
@@ -36,19 +36,23 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     return r.option("pathGlobFilter", name).parquet(parent)
 
 
-# Target bytes of input per upsert bucket, and the bounds of the bucket count.
-BYTES_PER_BUCKET = 128 * 1024 * 1024
-MIN_BUCKETS, MAX_BUCKETS = 4, 4096
+class ChangedSource(ValueError):
+    """A file that a stream has already read was changed."""
 
 
-def buckets_for(spark: SparkSession, *paths: str) -> int:
-    """Bucket count for an upsert table fed from ``paths``: about one bucket per 128 MB of input."""
-    total = sum(fs.size_bytes(spark, p) for p in paths)
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-total // BYTES_PER_BUCKET)))
+def check_sources(spark: SparkSession, checkpoint: str) -> None:
+    """Fail if a file that the stream has read was changed since, as the stream would ignore the change."""
+    if not fs.exists(spark, f"{checkpoint}/sources"):
+        return
+    entries = spark.read.option("recursiveFileLookup", True).text(f"{checkpoint}/sources").where("value like '{%'")
+    seen = entries.select(F.from_json("value", "path string, timestamp long").alias("f")).select("f.*").distinct()
+    for path, timestamp in seen.toLocalIterator():
+        if fs.modified(spark, path) not in (None, timestamp):
+            raise ChangedSource(f"{path} has changed since the stream read it; start again with a new checkpoint and output")
 
 
-def _state_dir(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+def _state_dir(spark: SparkSession, name: str, data_dir: str, out_dir: str | None, study: Study | None = None) -> str:
+    tag = hashlib.sha1(f"{data_dir.rstrip('/')} {study}".encode("utf-8")).hexdigest()[:12]
     return output_path(spark, f"streams/{name}/{tag}", out_dir)
 
 
@@ -70,6 +74,7 @@ def run_registry_qc_stream(spark: SparkSession, registry_path: str, claims: Data
     repeats rows. Returns the started query (already finished when
     ``available_now``).
     """
+    check_sources(spark, checkpoint)
     stream = read_stream(spark, registry_path, "vaccine_registry", max_files_per_trigger)
     recon = Q.reconcile(stream, claims, windows, study)
     w = recon.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
@@ -93,7 +98,7 @@ def streaming_registry_qc(spark: SparkSession, data_dir: str, study: Study = DEF
                           out_dir: str | None = None) -> DataFrame:
     """Registry rows reconciled as they stream in; returns everything the sink holds."""
     t = load_tables(spark, data_dir)
-    root = _state_dir(spark, "registry_qc", data_dir, out_dir)
+    root = _state_dir(spark, "registry_qc", data_dir, out_dir, study)
     run_registry_qc_stream(spark, table_path(data_dir, "vaccine_registry"), t.medical_claims,
                            t.product_availability, f"{root}/output", f"{root}/checkpoint", study)
     return read_registry_qc_output(spark, f"{root}/output")
@@ -101,8 +106,8 @@ def streaming_registry_qc(spark: SparkSession, data_dir: str, study: Study = DEF
 
 # ------------------------------------------------------------- claims upsert
 
-def claims_table(spark: SparkSession, path: str, n_buckets: int = 64) -> UpsertTable:
-    return UpsertTable(spark, path, "claim_id", "received_at", SCHEMAS["medical_claims"], n_buckets)
+def claims_table(spark: SparkSession, path: str) -> UpsertTable:
+    return UpsertTable(spark, path, "claim_id", "received_at", SCHEMAS["medical_claims"])
 
 
 def _start(writer, available_now: bool):
@@ -115,15 +120,15 @@ def _start(writer, available_now: bool):
 
 
 def run_claims_upsert_stream(spark: SparkSession, claims_path: str, target: str, checkpoint: str,
-                             max_files_per_trigger: int | None = None, n_buckets: int = 64,
-                             available_now: bool = True):
+                             max_files_per_trigger: int | None = None, available_now: bool = True):
     """Merge arriving claim lines into a current-state table keyed by claim_id.
 
     A newer received_at replaces the stored row; older versions and exact
     copies change nothing, so batch boundaries, replays and restarts give the
     same table.
     """
-    table = claims_table(spark, target, n_buckets)
+    table = claims_table(spark, target)
+    check_sources(spark, checkpoint)
     stream = read_stream(spark, claims_path, "medical_claims", max_files_per_trigger)
     _start(stream.writeStream.option("checkpointLocation", checkpoint)
            .foreachBatch(lambda df, batch_id: table.merge(df, batch_id)), available_now)
@@ -134,8 +139,7 @@ def claims_upsert_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     """Current version of every claim line, maintained by streaming upserts."""
     root = _state_dir(spark, "claims_upsert", data_dir, out_dir)
     src = table_path(data_dir, "medical_claims")
-    table = run_claims_upsert_stream(spark, src, f"{root}/target", f"{root}/checkpoint",
-                                     n_buckets=buckets_for(spark, src))
+    table = run_claims_upsert_stream(spark, src, f"{root}/target", f"{root}/checkpoint")
     return table.read()
 
 
@@ -152,20 +156,20 @@ ROLLUP_SCHEMA = T.StructType([
 
 def run_exposure_rollup_stream(spark: SparkSession, registry_path: str, claims_path: str, pharmacy_path: str,
                                target: str, checkpoint: str, study: Study = DEFAULT_STUDY,
-                               max_files_per_trigger: int | None = None, n_buckets: int = 64,
-                               available_now: bool = True) -> UpsertTable:
+                               max_files_per_trigger: int | None = None, available_now: bool = True) -> UpsertTable:
     """Keep the per-member exposure rollup current as the three feeds stream in.
 
     A stateful streaming aggregation (state in the checkpoint) emits the
     updated rollup of every member touched by a batch; those rows are upserted
     into the summary table, the batch id serving as the version.
     """
+    check_sources(spark, checkpoint)
     reg = read_stream(spark, registry_path, "vaccine_registry", max_files_per_trigger)
     med = read_stream(spark, claims_path, "medical_claims", max_files_per_trigger)
     rx = read_stream(spark, pharmacy_path, "pharmacy_claims", max_files_per_trigger)
     evidence = X.exposure_evidence(reg, med, rx, study)
     rollup = X.exposure_rollup(evidence)
-    table = UpsertTable(spark, target, "member_id", "_version", ROLLUP_SCHEMA, n_buckets)
+    table = UpsertTable(spark, target, "member_id", "_version", ROLLUP_SCHEMA)
 
     def apply(df: DataFrame, batch_id: int) -> None:
         table.merge(df.withColumn("_version", F.lit(batch_id).cast("long")), batch_id)
@@ -178,10 +182,9 @@ def run_exposure_rollup_stream(spark: SparkSession, registry_path: str, claims_p
 def streaming_exposure_rollup(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY,
                               out_dir: str | None = None) -> DataFrame:
     """The exposure rollup as maintained by the streaming job."""
-    root = _state_dir(spark, "exposure_rollup", data_dir, out_dir)
+    root = _state_dir(spark, "exposure_rollup", data_dir, out_dir, study)
     srcs = [table_path(data_dir, t) for t in ("vaccine_registry", "medical_claims", "pharmacy_claims")]
-    table = run_exposure_rollup_stream(spark, *srcs, f"{root}/target", f"{root}/checkpoint", study,
-                                       n_buckets=buckets_for(spark, srcs[0]))
+    table = run_exposure_rollup_stream(spark, *srcs, f"{root}/target", f"{root}/checkpoint", study)
     return table.read().drop("_version")
 
 
@@ -202,16 +205,16 @@ def weekly_doses(registry: DataFrame, late_days: int = 180) -> DataFrame:
 
 
 def run_weekly_doses_stream(spark: SparkSession, registry_path: str, target: str, checkpoint: str,
-                            max_files_per_trigger: int | None = None, n_buckets: int = 16,
-                            available_now: bool = True) -> UpsertTable:
+                            max_files_per_trigger: int | None = None, available_now: bool = True) -> UpsertTable:
     """Weekly counts per feed kept current from the registry stream.
 
     No watermark: a backfilled dose, however late, updates its week. The
     state holds one row per (feed, week), which the data's date range bounds.
     """
+    check_sources(spark, checkpoint)
     stream = read_stream(spark, registry_path, "vaccine_registry", max_files_per_trigger)
     counts = weekly_doses(stream)
-    table = UpsertTable(spark, target, "_key", "_version", WEEKLY_SCHEMA, n_buckets)
+    table = UpsertTable(spark, target, "_key", "_version", WEEKLY_SCHEMA)
 
     def apply(df: DataFrame, batch_id: int) -> None:
         keyed = df.select(F.concat_ws("|", F.coalesce("source", F.lit("\u0000")),
@@ -228,5 +231,5 @@ def registry_weekly_doses_stream(spark: SparkSession, data_dir: str, out_dir: st
     """Weekly dose counts per feed as maintained by the streaming job."""
     root = _state_dir(spark, "weekly_doses", data_dir, out_dir)
     table = run_weekly_doses_stream(spark, table_path(data_dir, "vaccine_registry"), f"{root}/target",
-                                    f"{root}/checkpoint", n_buckets=MIN_BUCKETS)
+                                    f"{root}/checkpoint")
     return table.read().drop("_key", "_version")

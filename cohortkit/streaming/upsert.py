@@ -1,112 +1,47 @@
-"""An idempotent, crash-safe upsert table on plain Parquet files.
+"""A keyed table kept as the changes that batches bring.
 
-Rows are hashed by key into a fixed number of buckets. Merging a batch
-rewrites only the buckets the batch touches (copy-on-write): the merged
-buckets go to a new folder for that batch, then a manifest naming the current
-folder of every bucket is committed. Readers use the newest committed
-manifest, so they never see a half-applied batch.
+Each batch adds its own rows in a new folder and leaves all earlier ones as they
+are, so a small batch costs a small write. Readers take the row with the greatest
+version of each key, which makes the table independent of the order of arrival.
 
-A merge of batch ``n`` always starts from the newest manifest older than
-``n``; replaying a batch after a crash therefore rewrites the same result.
-Within a bucket the row with the greatest version column wins, so replays and
-out-of-order arrivals converge to the same table.
+A batch counts once its name stands in the folder ``_applied``; a batch that is
+applied again after a restart changes nothing. To shorten a long history, merge
+``table.read()`` into a new table.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.operators.claims import current_claims
 from cohortkit.streaming import fs
 
-MANIFEST_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("path", T.StringType())])
-
 
 class UpsertTable:
-    """Keyed table where a row replaces the stored row of its key if its version is greater."""
+    """Keyed table where a row replaces the row of its key if its version is greater."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, version: str, schema: T.StructType,
-                 n_buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: str, version: str, schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.version = version
         self.schema = schema
-        # A table keeps the bucket count it was created with.
-        stored = self._stored_buckets()
-        self.n_buckets = stored or n_buckets
-
-    def _stored_buckets(self) -> int | None:
-        meta = f"{self.path}/_meta"
-        if not fs.exists(self.spark, f"{meta}/_SUCCESS"):
-            return None
-        return int(self.spark.read.schema("n_buckets int").json(meta).collect()[0][0])
-
-    def _write_meta(self) -> None:
-        if self._stored_buckets() is None:
-            (self.spark.createDataFrame([(self.n_buckets,)], "n_buckets int").coalesce(1)
-             .write.mode("overwrite").json(f"{self.path}/_meta"))
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.n_buckets)).cast("int")
-
-    def _committed(self) -> list[int]:
-        root = f"{self.path}/_manifest"
-        ids = []
-        for name in fs.list_dirs(self.spark, root):
-            if name.startswith("batch=") and fs.exists(self.spark, f"{root}/{name}/_SUCCESS"):
-                ids.append(int(name.split("=", 1)[1]))
-        return sorted(ids)
-
-    def _manifest(self, before: int | None = None) -> dict[int, str]:
-        ids = [i for i in self._committed() if before is None or i < before]
-        if not ids:
-            return {}
-        rows = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.path}/_manifest/batch={ids[-1]}").collect()
-        return {r["bucket"]: r["path"] for r in rows}
-
-    def _latest(self, df: DataFrame) -> DataFrame:
-        """One row per key: the greatest version (ties are identical rows)."""
-        others = [c for c in self.schema.fieldNames() if c not in (self.key, self.version)]
-        agg = df.groupBy(self.key).agg(F.max(F.struct(self.version, *others)).alias("_r"))
-        return agg.select(self.key, *[F.col(f"_r.{c}").alias(c) for c in [self.version] + others])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Apply ``batch`` as batch number ``batch_id`` (safe to repeat)."""
-        base = self._manifest(before=batch_id)
-        incoming = self._latest(batch.select(*self.schema.fieldNames())).withColumn("_bucket", self._bucket())
-        incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            touched = sorted(r[0] for r in incoming.select("_bucket").distinct().collect())
-            if not touched:
-                self._commit(batch_id, base)
-                return
-            old_paths = [base[b] for b in touched if b in base]
-            merged = incoming
-            if old_paths:
-                old = self.spark.read.schema(self.schema).parquet(*old_paths).withColumn("_bucket", self._bucket())
-                merged = self._latest(incoming.unionByName(old.select(*incoming.columns))).withColumn(
-                    "_bucket", self._bucket())
-            out = f"{self.path}/data/batch={batch_id}"
-            merged.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(out)
-        finally:
-            incoming.unpersist()
-        new = dict(base)
-        for b in touched:
-            new[b] = f"{out}/_bucket={b}"
-        self._commit(batch_id, new)
-
-    def _commit(self, batch_id: int, manifest: dict[int, str]) -> None:
-        self._write_meta()
-        rows = sorted(manifest.items())
-        (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("overwrite").json(f"{self.path}/_manifest/batch={batch_id}"))
+        name = f"batch-{batch_id}"
+        if fs.exists(self.spark, f"{self.path}/_applied/{name}"):
+            return
+        rows = current_claims(batch.select(*self.schema.fieldNames()), self.key, self.version)
+        # What an interrupted attempt left behind are copies of the same rows, which readers merge.
+        rows.write.mode("append").parquet(f"{self.path}/{name}")
+        fs.touch(self.spark, f"{self.path}/_applied/{name}")
 
     def read(self) -> DataFrame:
-        """Current contents (empty with the table schema before the first commit)."""
-        paths = [p for p in self._manifest().values() if fs.exists(self.spark, p)]
-        if not paths:
+        """Current contents; empty before the first batch. Fails if the rows of an applied batch are missing."""
+        names = fs.list_names(self.spark, f"{self.path}/_applied")
+        if not names:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        changes = self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{n}" for n in names])
+        return current_claims(changes, self.key, self.version).select(*self.schema.fieldNames())

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import uuid
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from cohortkit.operators import claims as CL
 from cohortkit.operators import exposure as X
@@ -59,17 +62,16 @@ def test_claims_upsert_ignores_older_versions_and_restarts(spark, odd, work):
     parts = _chunks(claims, 5, [F.col("received_at").desc(), "claim_id"])
     src = f"{work}/src"
     _drop_files(parts, src, 0, 3)
-    SJ.run_claims_upsert_stream(spark, src, f"{work}/target", f"{work}/ck", max_files_per_trigger=1,
-                                n_buckets=8)
+    SJ.run_claims_upsert_stream(spark, src, f"{work}/target", f"{work}/ck", max_files_per_trigger=1)
     _drop_files(parts, src, 3, 5)
     table = SJ.run_claims_upsert_stream(spark, src, f"{work}/target", f"{work}/ck",
-                                        max_files_per_trigger=2, n_buckets=8)
+                                        max_files_per_trigger=2)
     _same(table.read(), CL.current_claims(claims))
 
 
 def test_upsert_replay_is_idempotent(spark, odd, work):
     claims = load_tables(spark, odd).medical_claims
-    table = SJ.claims_table(spark, f"{work}/t", n_buckets=4)
+    table = SJ.claims_table(spark, f"{work}/t")
     first, second = _chunks(claims, 2, ["claim_id", "received_at"])
     table.merge(first, 0)
     table.merge(second, 1)
@@ -89,7 +91,7 @@ def test_exposure_rollup_stream_matches_batch(spark, odd, work):
         paths[name] = f"{work}/{name}"
     table = SJ.run_exposure_rollup_stream(spark, paths["vaccine_registry"], paths["medical_claims"],
                                           paths["pharmacy_claims"], f"{work}/target", f"{work}/ck",
-                                          max_files_per_trigger=1, n_buckets=8)
+                                          max_files_per_trigger=1)
     batch = X.exposure_rollup(X.exposure_evidence(t.vaccine_registry, t.medical_claims, t.pharmacy_claims))
     _same(table.read().drop("_version"), batch)
 
@@ -99,28 +101,38 @@ def test_weekly_doses_stream_counts_late_rows(spark, odd, work):
     parts = _chunks(reg, 3, ["received_at", "registry_id"])
     _drop_files(parts, f"{work}/src", 0, 3)
     table = SJ.run_weekly_doses_stream(spark, f"{work}/src", f"{work}/target", f"{work}/ck",
-                                       max_files_per_trigger=1, n_buckets=4)
+                                       max_files_per_trigger=1)
     _same(table.read().drop("_key", "_version"), SJ.weekly_doses(reg))
 
 
 def test_empty_upsert_table_reads_empty(spark, work):
-    t = UpsertTable(spark, f"{work}/empty", "claim_id", "received_at", SCHEMAS["medical_claims"], 4)
+    t = UpsertTable(spark, f"{work}/empty", "claim_id", "received_at", SCHEMAS["medical_claims"])
     assert t.read().count() == 0
 
 
-def test_upsert_table_keeps_its_bucket_count(spark, odd, work):
+def test_upsert_writes_only_the_batch_and_misses_nothing_silently(spark, odd, work):
     claims = load_tables(spark, odd).medical_claims
-    first = SJ.claims_table(spark, f"{work}/t", n_buckets=4)
-    first.merge(claims, 0)
-    again = SJ.claims_table(spark, f"{work}/t", n_buckets=32)
-    assert again.n_buckets == 4
-    again.merge(claims, 1)
-    _same(again.read(), CL.current_claims(claims))
+    table = SJ.claims_table(spark, f"{work}/t")
+    table.merge(claims, 0)
+    few = claims.where("claim_id is not null").orderBy("claim_id").limit(3)
+    table.merge(few, 1)
+    assert spark.read.parquet(f"{work}/t/batch-1").count() <= 3
+    _same(table.read(), CL.current_claims(claims))
+    os.rename(f"{work}/t/batch-1", f"{work}/elsewhere")
+    with pytest.raises(AnalysisException):
+        table.read()
 
 
-def test_bucket_count_follows_input_size(spark, odd):
-    assert SJ.buckets_for(spark, f"{odd}/medical_claims.parquet") == SJ.MIN_BUCKETS
-    assert SJ.buckets_for(spark, f"{odd}/no-such-table.parquet") == SJ.MIN_BUCKETS
+def test_stream_refuses_a_file_changed_after_reading(spark, odd, work):
+    reg = load_tables(spark, odd).vaccine_registry
+    reg.coalesce(1).write.parquet(f"{work}/src")
+    run = lambda: SJ.run_weekly_doses_stream(spark, f"{work}/src", f"{work}/target", f"{work}/ck")
+    run()
+    run()
+    (file,) = glob.glob(f"{work}/src/*.parquet")
+    os.utime(file, (1, 1))
+    with pytest.raises(SJ.ChangedSource):
+        run()
 
 
 def test_streaming_queries_are_idempotent_on_rerun(spark, sf001, work):
