@@ -9,11 +9,13 @@ copied from then on. Other texts are encoded whole.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from tokenizers import Tokenizer
 
-PIECES = 200_000
-AT_ONCE = 2000
+PIECES = 100_000
+AT_ONCE = 500
 
 
 class _Numbered(dict):
@@ -61,6 +63,8 @@ class PieceEncoder:
     """Encodes texts to the ids that the vocabulary gives for the whole text, without special tokens added."""
 
     def __init__(self, vocabulary: str):
+        # A task has one core; more threads only hold more memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.line_break = self._ids("\n")[0]
         self._forget()

@@ -25,8 +25,8 @@ def encoded_lengths(docs: DataFrame, vocabulary: str, text: str = "text") -> Dat
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = PieceEncoder(sent.value)
         for whole in batches:
-            for start in range(0, whole.num_rows, 500):
-                found = tool.encode(whole.column(0).slice(start, 500).to_pylist())
+            for start in range(0, whole.num_rows, 200):
+                found = tool.encode(whole.column(0).slice(start, 200).to_pylist())
                 yield pa.RecordBatch.from_arrays([pa.array([len(ids) for ids in found], pa.int64())], ["n_tokens"])
 
     return docs.select(text).mapInArrow(measure, "n_tokens long")

@@ -32,7 +32,7 @@ from cohortkit.llm.piece_encoder import PieceEncoder
 from cohortkit.llm.storage import bound_batches
 
 KEYS_PER_INDEX = 250_000
-SLICE = 500
+SLICE = 200
 
 
 def _place(folder: str, name: str) -> tuple[fs.FileSystem, str]:
