@@ -70,9 +70,15 @@ def load_delays(tables) -> DataFrame:
 
 
 def load_delay_quantiles(tables) -> DataFrame:
-    """Median, 90th and 99th percentile load delay per feed, with exact row counts."""
+    """Median, 90th and 99th percentile load delay per feed, with exact row counts.
+
+    An empty feed has 0 rows and NULL delays.
+    """
     d = load_delays(tables)
-    n = d.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows"))
+    feeds = d.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, ("medical_claims", "pharmacy_claims", "vaccine_registry")))).alias("table_name"))
+    n = (feeds.join(d.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows")), "table_name", "left")
+         .fillna(0, ["n_rows"]))
     q = exact_quantiles(d, "table_name", "delay", {"p50_delay": 0.5, "p90_delay": 0.9, "p99_delay": 0.99})
     return n.join(q.drop("n"), "table_name", "left").select(
         "table_name", "n_rows", "p50_delay", "p90_delay", "p99_delay")

@@ -133,12 +133,13 @@ def feasibility_report(tables, study: Study = DEFAULT_STUDY) -> DataFrame:
 
 
 def approx_source_coverage(tables, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct members per table (HyperLogLog++, relative error ``rsd``)."""
+    """Approximate distinct members per table (HyperLogLog++, relative error ``rsd``); 0 for an empty table."""
     names = ["member_demographics", "medical_claims", "pharmacy_claims", "vaccine_registry", "mortality",
              "enrollment"]
-    tagged = None
+    # A NULL member for each table, which isn't counted, gives empty tables a row.
+    tagged = tables[names[0]].sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, names))).alias("table_name"), F.lit(None).cast("string").alias("member_id"))
     for n in names:
-        part = tables[n].select(F.lit(n).alias("table_name"), "member_id")
-        tagged = part if tagged is None else tagged.unionByName(part)
+        tagged = tagged.unionByName(tables[n].select(F.lit(n).alias("table_name"), "member_id"))
     return (tagged.groupBy("table_name")
             .agg(F.approx_count_distinct("member_id", rsd).cast("double").alias("approx_members")))

@@ -96,14 +96,19 @@ def analysis_set(followup: DataFrame, cohort: DataFrame, events: DataFrame, scre
 def outcome_summary(analysis: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Members, events and person-years by ever-vaccinated status plus a 'total' row.
 
-    One pass: ``rollup`` computes the groups and the grand total together.
+    One pass: ``rollup`` computes the groups and the grand total together. An
+    empty analysis set has the 'total' row alone, with zeros.
     """
-    g = analysis.rollup("exposure_status").agg(
+    counts = analysis.rollup("exposure_status").agg(
         F.count(F.lit(1)).alias("n_members"),
         F.sum("event").cast("bigint").alias("n_events"),
-        F.sum("time_days").alias("days"),
-        F.grouping("exposure_status").alias("is_total"),
+        F.sum("time_days").cast("bigint").alias("days"),
+        F.grouping("exposure_status").cast("int").alias("is_total"),
     )
+    nothing = analysis.sparkSession.range(1).selectExpr(
+        "cast(null as string) AS exposure_status", "0L AS n_members", "0L AS n_events", "0L AS days", "1 AS is_total")
+    g = counts.unionByName(nothing).groupBy("exposure_status", "is_total").agg(
+        *[F.sum(c).alias(c) for c in ("n_members", "n_events", "days")])
     return g.select(
         F.when(F.col("is_total") == 1, F.lit("total")).otherwise(F.col("exposure_status")).alias("exposure_status"),
         "n_members", "n_events",
