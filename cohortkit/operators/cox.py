@@ -33,8 +33,6 @@ from pyspark.sql import types as T
 from cohortkit.sources.io import cache, materialize
 
 Z_95 = 1.959964
-# Event count above which the per-event Efron terms are computed in parallel partitions.
-SPREAD_TIES_ABOVE = 200_000
 
 FIT_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()), T.StructField("coef", T.DoubleType()),
@@ -105,6 +103,7 @@ class _CoxData:
         self.spark = grouped.sparkSession
         self.view = f"cox_groups_{uuid.uuid4().hex}"
         self.grouped.createOrReplaceTempView(self.view)
+        # The Efron expansion emits one row per event, so the days are spread over the cluster.
         self.partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         totals = self.grouped.agg(
             F.sum("n").alias("n_rows"),
@@ -115,10 +114,6 @@ class _CoxData:
         self.n_events = int(totals["n_events"] or 0)
         self.means = [0.0 if j in self.binary or not self.n_rows else float(totals[f"s{j}"] or 0.0) / self.n_rows
                       for j in range(self.p)]
-        # The Efron expansion emits one row per event; spread it over the cluster only
-        # when there are enough events for that to pay off.
-        if self.n_events < SPREAD_TIES_ABOVE:
-            self.partitions = 0
 
     def release(self):
         self.spark.catalog.dropTempView(self.view)
@@ -195,7 +190,7 @@ def step_sql(view: str, p: int, means: list[float], beta, partitions: int, binar
              + [f"sum(m{j}) AS u_{j}" for j in range(p)]
              + [f"sum({info_term(j, k)}) AS i_{j}_{k}" for j, k in pairs])
     centred = ", ".join(f"x{j} - {_num(means[j])} AS {c[j]}" for j in range(p))
-    hint = f"/*+ REPARTITION({partitions}, day) */" if partitions else ""
+    hint = f"/*+ REPARTITION({partitions}, day) */"
     return f"""
 WITH base AS (SELECT start, stop, event, CAST(n AS DOUBLE) AS n, {centred} FROM {view}),
 scored AS (SELECT *, n * exp(eta) AS w FROM (SELECT *, {eta} AS eta FROM base)),
