@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.storage import stored
 
-MASKS = ("1110110111", "1101111011")
-WINDOW = 13
+#: Wherever 2 of 13 words are replaced, one of these masks fits between them somewhere.
+MASKS = ("111001011", "101110011")
+#: The same for items of 10 to 12 words, which leave less room.
+SHORT_MASKS = ("11101001", "11010011", "10011101")
+WINDOW, SHORTEST, MOST_REPLACED = 13, 10, 2
 #: Hash tables of up to so many seeds (16 bytes each) are sent to every executor; larger ones are joined by shuffling.
 BROADCAST_SEEDS = 1_000_000
 
@@ -24,12 +27,12 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _seeds(rows: DataFrame) -> DataFrame:
-    """(id, at, seed) for each mask at each position of the column ``words``."""
-    span = len(MASKS[0])
+def _seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
+    """(id, at, seed) for each mask, all of one length, at each position of the column ``words``."""
+    span = len(masks[0])
     at = rows.where(F.size("words") >= span).withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - span)))
-    hashes = [F.xxhash64(F.lit(k), *[F.get("words", F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"])
-              for k, mask in enumerate(MASKS)]
+    hashes = [F.xxhash64(F.lit(int(mask, 2)), *[F.get("words", F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"])
+              for mask in masks]
     return at.select("id", "at", F.explode(F.array(*hashes)).alias("seed"))
 
 
@@ -38,17 +41,23 @@ def find_passages(docs: DataFrame, items: DataFrame, replaced: int = 2, doc_id:
     """Overlaps of documents with benchmark items.
 
     A document overlaps an item where 13 consecutive words agree but for at most
-    ``replaced`` of them; an item of 10 to 12 words has to occur whole, with as
+    ``replaced`` of them, 2 at most; an item of 10 to 12 words has to occur whole, with as
     many replaced. Shorter items and null texts overlap nothing. Returns one row per pair: the two
     ids, ``doc_word`` (where the item's first word would be in the document) and ``n_equal``
     (words of the item that agree there), for the place where most agree. Equal rows count once.
     """
-    tests = items.select(F.col(item_id).alias("id"), words_of(F.col(text)).alias("words"))
+    if replaced > MOST_REPLACED:
+        raise ValueError(f"masks are laid out for at most {MOST_REPLACED} replaced words")
+    tests = items.select(F.col(item_id).alias("id"), words_of(F.col(text)).alias("words")).where(F.size("words") >= SHORTEST)
+    short = tests.where(F.size("words") < WINDOW)
     corpus = docs.select(F.col(doc_id).alias("id"), words_of(F.col(text)).alias("words"))
-    seeds = stored(_seeds(tests).select(F.col("id").alias("item"), F.col("at").alias("item_at"), "seed"), "seeds")
+    seeds = stored(_seeds(tests.where(F.size("words") >= WINDOW), MASKS).unionByName(_seeds(short, SHORT_MASKS)).select(F.col("id").alias("item"), F.col("at").alias("item_at"), "seed"), "seeds")
     small = seeds.count() <= BROADCAST_SEEDS
     sent = F.broadcast if small else lambda table: table
-    found = _seeds(corpus).join(sent(seeds.select("seed").distinct()), "seed", "left_semi")
+    places_of = _seeds(corpus, MASKS)
+    if not short.isEmpty():
+        places_of = places_of.unionByName(_seeds(corpus, SHORT_MASKS))
+    found = places_of.join(sent(seeds.select("seed").distinct()), "seed", "left_semi")
     places = stored(found.join(sent(seeds), "seed").select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct(),
                     "places")
 
