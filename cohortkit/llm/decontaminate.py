@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.storage import stored
+from cohortkit.llm.storage import ROW, stored, with_row_keys
 
 #: Wherever 2 of 13 words are replaced, one of these masks fits between them somewhere.
 MASKS = ("111001011", "101110011")
@@ -27,38 +27,32 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
-    """(id, at, seed) for each mask, all of one length, at each position of the column ``words``."""
+def _seeds(rows: DataFrame, key: str, masks: tuple[str, ...]) -> DataFrame:
+    """(key, at, seed) for each mask, all of one length, at each position of the column ``words``."""
     span = len(masks[0])
     at = rows.where(F.size("words") >= span).withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - span)))
     hashes = [F.xxhash64(F.lit(int(mask, 2)), *[F.get("words", F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"])
               for mask in masks]
-    return at.select("id", "at", F.explode(F.array(*hashes)).alias("seed"))
+    return at.select(key, "at", F.explode(F.array(*hashes)).alias("seed"))
 
 
-def find_passages(docs: DataFrame, items: DataFrame, replaced: int = 2, doc_id: str = "doc_id", item_id: str = "item_id",
-                  text: str = "text") -> DataFrame:
-    """Overlaps of documents with benchmark items.
-
-    A document overlaps an item where 13 consecutive words agree but for at most
-    ``replaced`` of them, 2 at most; an item of 10 to 12 words has to occur whole, with as
-    many replaced. Shorter items and null texts overlap nothing. Returns one row per pair: the two
-    ids, ``doc_word`` (where the item's first word would be in the document) and ``n_equal``
-    (words of the item that agree there), for the place where most agree. Equal rows count once.
-    """
+def _overlaps(rows: DataFrame, items: DataFrame, replaced: int, item_id: str, text: str) -> DataFrame:
+    """The columns of ``rows``, which have row keys, with each ``item`` they overlap, ``shift`` and ``n`` equal words."""
     if replaced > MOST_REPLACED:
         raise ValueError(f"masks are laid out for at most {MOST_REPLACED} replaced words")
-    tests = items.select(F.col(item_id).alias("id"), words_of(F.col(text)).alias("words")).where(F.size("words") >= SHORTEST)
+    tests = with_row_keys(items.select(F.col(item_id).alias("item"), words_of(F.col(text)).alias("words"))
+                          .where(F.size("words") >= SHORTEST), "items").withColumnRenamed(ROW, "item_row")
     short = tests.where(F.size("words") < WINDOW)
-    corpus = docs.select(F.col(doc_id).alias("id"), words_of(F.col(text)).alias("words"))
-    seeds = stored(_seeds(tests.where(F.size("words") >= WINDOW), MASKS).unionByName(_seeds(short, SHORT_MASKS)).select(F.col("id").alias("item"), F.col("at").alias("item_at"), "seed"), "seeds")
+    corpus = rows.select(ROW, words_of(F.col(text)).alias("words"))
+    seeds = stored(_seeds(tests.where(F.size("words") >= WINDOW), "item_row", MASKS).unionByName(_seeds(short, "item_row", SHORT_MASKS))
+                   .withColumnRenamed("at", "item_at"), "seeds")
     small = seeds.count() <= BROADCAST_SEEDS
     sent = F.broadcast if small else lambda table: table
-    places_of = _seeds(corpus, MASKS)
+    places_of = _seeds(corpus, ROW, MASKS)
     if not short.isEmpty():
-        places_of = places_of.unionByName(_seeds(corpus, SHORT_MASKS))
+        places_of = places_of.unionByName(_seeds(corpus, ROW, SHORT_MASKS))
     found = places_of.join(sent(seeds.select("seed").distinct()), "seed", "left_semi")
-    places = stored(found.join(sent(seeds), "seed").select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct(),
+    places = stored(found.join(sent(seeds), "seed").select(ROW, "item_row", (F.col("at") - F.col("item_at")).alias("shift")).distinct(),
                     "places")
 
     agree = F.transform(F.sequence(F.lit(0), F.size("item_words") - 1),
@@ -67,8 +61,32 @@ def find_passages(docs: DataFrame, items: DataFrame, replaced: int = 2, doc_id:
     best = F.array_max(F.transform(
         F.sequence(F.lit(1), F.size("agree") - width + 1),
         lambda i: F.aggregate(F.slice("agree", i, width), F.lit(0), lambda total, x: total + x)))
-    compared = (places.join(tests.select(F.col("id").alias("item"), F.col("words").alias("item_words")), "item")
-                .join(corpus, "id").withColumn("agree", agree).where(best >= width - replaced))
+    # Only texts with a seed in common are moved, and split into words after that.
+    compared = (rows.join(places, ROW, "left_semi").withColumn("words", words_of(F.col(text))).join(places, ROW)
+                .join(sent(tests.withColumnRenamed("words", "item_words")), "item_row")
+                .withColumn("agree", agree).where(best >= width - replaced))
     equal = F.aggregate("agree", F.lit(0), lambda total, x: total + x)
-    return (compared.groupBy("id", "item").agg(F.max(F.struct(equal.alias("n"), F.col("shift"))).alias("top"))
+    return compared.select(*rows.columns, "item", "shift", equal.alias("n"))
+
+
+def find_passages(docs: DataFrame, items: DataFrame, replaced: int = 2, doc_id: str = "doc_id", item_id: str = "item_id",
+                  text: str = "text") -> DataFrame:
+    """Overlaps of documents with benchmark items.
+
+    A document overlaps an item where 13 consecutive words agree but for at most
+    ``replaced`` of them, 2 at most; an item of 10 to 12 words has to occur whole, with as
+    many replaced. Shorter items and null texts overlap nothing. Returns one row per pair: the two
+    ids, ``doc_word`` (where the item's first word would be in the document) and ``n_equal``
+    (words of the item that agree there), for the place where most agree. Rows that repeat an id
+    count once, and so do all documents without an id, which are reported under a null id.
+    """
+    rows = with_row_keys(docs.select(F.col(doc_id).alias("id"), F.col(text).alias(text)), "texts")
+    return (_overlaps(rows, items, replaced, item_id, text).groupBy("id", "item").agg(F.max(F.struct("n", "shift")).alias("top"))
             .select(F.col("id").alias(doc_id), F.col("item").alias(item_id), F.col("top.shift").alias("doc_word"), F.col("top.n").alias("n_equal")))
+
+
+def without_passages(docs: DataFrame, items: DataFrame, replaced: int = 2, item_id: str = "item_id", text: str = "text") -> DataFrame:
+    """The documents that overlap no benchmark item, as ``find_passages`` defines it; each row is judged by its own text."""
+    rows = with_row_keys(docs, "texts")
+    hits = _overlaps(rows.select(ROW, text), items, replaced, item_id, text).select(ROW).distinct()
+    return rows.join(hits, ROW, "left_anti").select(*docs.columns)

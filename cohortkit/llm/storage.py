@@ -5,10 +5,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
+#: Column that tells rows apart whose ids are null or repeated.
+ROW = "_row_key"
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Send texts to Python a few megabytes at a time, unless the session names a batch size itself.
 
@@ -33,3 +38,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` with a number of its own for each row in the column ``ROW``, and return the written table."""
+    return stored(df.withColumn(ROW, F.monotonically_increasing_id()), name)
