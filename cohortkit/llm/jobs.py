@@ -19,7 +19,7 @@ from cohortkit.llm import (
     toxicity,
     url_filter,
 )
-from cohortkit.llm.storage import new_folder
+from cohortkit.llm.storage import ROW, new_folder, with_row_keys
 
 #: Predicted in this order: text that is broken or spam first, then abuse.
 TOXICITY_CATEGORIES = ["low_quality", "toxic"]
@@ -130,9 +130,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of similar ones."""
-    kept = jaccard_groups.similar_documents(docs).where("component_id <=> doc_id").select("doc_id")
-    return docs.join(kept.distinct(), docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """One document, that with the smallest id, of each group of similar ones.
+
+    Rows are compared by their texts, also where they repeat an id or have none; an id goes before none.
+    Documents without words are similar to nothing.
+    """
+    rows = with_row_keys(docs, "documents")
+    groups = jaccard_groups.similar_documents(rows, doc_id=ROW).select(ROW, "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW))
+    kept = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
