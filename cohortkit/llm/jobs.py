@@ -149,7 +149,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as often as the mix of sources takes them."""
-    return source_mix.take_words(docs, source_mix.mix_sources(docs, SOURCE_WEIGHTS))
+    rows = with_row_keys(docs, "documents")
+    plan = source_mix.mix_sources(rows, SOURCE_WEIGHTS, row_key=ROW)
+    return source_mix.take_words(rows, plan, doc_id=ROW).select(*docs.columns)
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -49,28 +49,33 @@ def source_targets(sizes: DataFrame, weights: list[float], budget: float, most:
 
 
 def mix_sources(docs: DataFrame, weights: list[float], budget: float = 1.5, most: float = 2.0,
-                doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+                doc_id: str = "doc_id", source: str = "source", text: str = "text", row_key: str | None = None) -> DataFrame:
     """How many words of each document the mix takes.
 
     Returns one row per document: ``doc_id``, ``size`` (words), ``source_size``,
     ``target`` (words its source gives) and ``taken``, counted with repeats. Each
     source gives its target exactly, rounded down: whole rounds take every document, and the
     last round ends within the document at which the budget is used up. A null source is a source of its own.
-    Rows with the same id, source and size are ordered among themselves at random, with the same totals.
+    Rows with the same id, source and size are ordered among themselves at random, with the same totals;
+    rows without an id are ordered by their texts. ``row_key`` names a column that differs in every row
+    and is returned too, so that ``take_words`` can tell rows with equal ids apart.
     """
-    sized = docs.select(F.col(doc_id).alias("_id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"))
-    placed = sized.withColumn("_key", F.xxhash64(F.lit("mix"), "_id")).withColumn("_range", F.shiftright("_key", 64 - RANGE_BITS))
+    own = [row_key] if row_key else []
+    # A null adds nothing to the hash.
+    order = F.xxhash64(F.lit("mix"), F.col(doc_id), F.when(F.col(doc_id).isNull(), F.col(text)))
+    placed = docs.select(F.col(doc_id).alias("_id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"),
+                         order.alias("_key"), *own).withColumn("_range", F.shiftright("_key", 64 - RANGE_BITS))
     ranges = placed.groupBy("source", "_range").agg(F.sum("size").alias("_sum"))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("_sum").alias("source_size")), weights, budget, most)
     bases = ranges.withColumn("_base", F.sum("_sum").over(Window.partitionBy("source").orderBy("_range")) - F.col("_sum"))
     plan = bases.alias("b").join(targets.alias("t"), F.col("b.source").eqNullSafe(F.col("t.source"))).select(
         F.col("b.source").alias("_source"), F.col("b._range").alias("_r"), "_base", "source_size", "target")
-    inside = Window.partitionBy("source", "_range").orderBy("_key", "_id", "size")
+    inside = Window.partitionBy("source", "_range").orderBy("_key", "_id", "size", *own)
     rounds = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     rest = F.floor("target") - rounds * F.col("source_size")
     return (placed.withColumn("_start", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
             .join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_range") == F.col("_r")))
-            .select(F.col("_id").alias(doc_id), "size", "source_size", "target",
+            .select(F.col("_id").alias(doc_id), *own, "size", "source_size", "target",
                     (rounds * F.col("size") + F.greatest(F.lit(0), F.least("size", rest - F.col("_start") - F.col("_base"))))
                     .cast("bigint").alias("taken")))
 
@@ -80,6 +85,7 @@ def take_words(docs: DataFrame, plan: DataFrame, doc_id: str = "doc_id", text: s
 
     A document taken in part has its text cut after the last word taken.
     Documents of which nothing is taken are left out; other columns are kept.
+    ``doc_id`` names a column that differs in every row: the plan's ``row_key`` where ids may repeat or be null.
     """
     taken = plan.select(F.col(doc_id).alias("_id"), F.col("taken").alias("_taken"), F.col("size").alias("_size")).where("_taken > 0")
     rows = docs.join(taken, docs[doc_id].eqNullSafe(F.col("_id"))).withColumn(
