@@ -1,9 +1,9 @@
 """Similarity join of documents on the Jaccard similarity of their word shingles.
 
-Documents are partitioned into groups of similar ones. For each group the union
-of its members' shingles is stored as one column of a token-group matrix. A
-document can only be similar to a member if it shares enough shingles with the
-union, so the members are compared one by one only in groups that pass that bound.
+Documents are partitioned into groups of similar ones; minimum hashes choose the
+groups that a document is compared with. Where it meets the members of a group, the
+union of their shingles is built. A document can only be similar to a member if it shares
+enough shingles with the union; if it doesn't, it is compared with none of them.
 
 1. Documents with equal shingle sets are represented by one of them.
 2. Banded minimum hashes say which representatives may be similar; a pair at the
