@@ -1,4 +1,4 @@
-"""Training-data jobs over a data folder with the tables ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+"""Training-data jobs over a data folder with the tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from cohortkit.llm import (
     additive_model,
     decontaminate,
+    filter_audit,
     jaccard_groups,
     line_rules,
     secrets,
     source_mix,
+    spelling,
     token_lengths,
     token_shards,
     toxicity,
     url_filter,
+    vector_search,
 )
 from cohortkit.llm.storage import ROW, new_folder, with_row_keys
 
@@ -123,6 +126,22 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_mix.mix_sources(_read(spark, data_dir, "documents"), SOURCE_WEIGHTS)
 
 
+def audited_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes at every step of all their orders, for every language."""
+    counts = filter_audit.count_failures(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
+    return filter_audit.audit_orders(counts, filter_audit.TEXT_FILTERS + filter_audit.REPEATED)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return vector_search.nearest_vectors(vector_search.index_vectors(_read(spark, data_dir, "embeddings")), F.col("id") % 20 == 0)
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual spelling of every word that the documents hold, some of them with letters left out."""
+    return spelling.group_variants(spelling.count_words(spelling.altered_runs(_read(spark, data_dir, "documents"))))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that aren't predicted to be toxic."""
     scored = _toxicity_scores(spark, docs, data_dir)
