@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.storage import stored
+from cohortkit.llm.storage import WorkTables
 
 
 def _to_smallest(edges: DataFrame, upwards: bool) -> DataFrame:
@@ -28,17 +28,17 @@ def _to_smallest(edges: DataFrame, upwards: bool) -> DataFrame:
     return moved.where("a <> b").distinct()
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, work: WorkTables) -> DataFrame:
     """(node, component): the smallest node reachable from each node that has an edge.
 
     ``edges`` has columns ``a`` and ``b``; loops and nulls are ignored. Alternates
     between the two linking steps until nothing changes, which takes a number
     of rounds that grows with the logarithm of the graph's diameter.
     """
-    now = stored(edges.select("a", "b").where("a <> b").distinct(), "edges")
+    now = work.stored(edges.select("a", "b").where("a <> b").distinct(), "edges")
     mark = None
     while True:
-        now = stored(_to_smallest(_to_smallest(now, True), False), "edges")
+        now = work.stored(_to_smallest(_to_smallest(now, True), False), "edges")
         seen = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if seen == mark:
             break

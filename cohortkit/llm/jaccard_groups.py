@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.components import components
 from cohortkit.llm.shingles import shingle_sets
-from cohortkit.llm.storage import bound_batches, stored
+from cohortkit.llm.storage import WorkTables, bound_batches, stored
 
 BANDS, BAND_ROWS = 40, 4
 PART_SIZE = 256
@@ -133,36 +133,24 @@ def _compare(members: DataFrame, queries: DataFrame, tokens: DataFrame, percent:
     return placed.join(tokens, "id").groupBy("grp", "m_part", "q_part").applyInPandas(_open_parts(percent), f"a {kind}, b {kind}")
 
 
-def similar_documents(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Link documents whose shingle sets have ``percent`` of their union in common.
-
-    Returns one row per document: ``doc_id``, ``n_shingles`` (distinct 5-word
-    shingles, lower case) and ``component_id`` (the smallest id reachable by
-    links, itself included). Documents without words link with nothing. Rows that
-    repeat an id count as one document; a null id links with nothing and has a
-    null component. Other columns of ``docs`` are not used. ``percent`` is at
-    least 80, the similarity for which the bands find every pair.
-    """
-    if percent < 80:
-        raise ValueError("bands are laid out for a similarity of 80 percent or more")
-    bound_batches(docs.sparkSession)
+def _link(docs: DataFrame, percent: int, doc_id: str, text: str, work: WorkTables) -> DataFrame:
     given = docs.select(F.col(doc_id).alias("_id"), F.encode(F.col(text), "utf-8").alias("_text"))
     kind = given.schema["_id"].dataType.simpleString()
-    profiles = stored(given.mapInArrow(_profiles, f"id {kind}, n_shingles long, digest binary, bands array<long>"), "profiles")
+    profiles = work.stored(given.mapInArrow(_profiles, f"id {kind}, n_shingles long, digest binary, bands array<long>"), "profiles")
     classes = profiles.where("digest is not null and id is not null")
     leads = classes.groupBy("digest").agg(F.min("id").alias("lead"), F.any_value("bands").alias("bands"))
 
     keys = leads.select(F.col("lead").alias("id"), F.explode("bands").alias("band"))
     common = keys.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    near = stored(keys.join(common, "band"), "near")
+    near = work.stored(keys.join(common, "band"), "near")
     rank = near.groupBy("id").agg(F.struct(F.sum("n").alias("n"), F.min(F.xxhash64("id")).alias("tie"), F.col("id")).alias("rank"))
     heads = near.join(rank, "id").groupBy("band").agg(F.max("rank").alias("head"))
-    groups = stored(near.join(heads, "band").groupBy("id").agg(F.max("head")["id"].alias("grp")), "groups")
-    tokens = stored(given.join(groups.select(F.col("id").alias("_id")), "_id", "left_semi")
+    groups = work.stored(near.join(heads, "band").groupBy("id").agg(F.max("head")["id"].alias("grp")), "groups")
+    tokens = work.stored(given.join(groups.select(F.col("id").alias("_id")), "_id", "left_semi")
                     .select(F.col("_id").alias("id"), "_text").mapInArrow(_tokens, f"id {kind}, tokens binary"), "tokens")
 
     leaders = groups.select(F.col("grp").alias("id"), "grp").distinct()
-    stars = stored(_compare(groups.where("id <> grp"), leaders, tokens, percent), "stars")
+    stars = work.stored(_compare(groups.where("id <> grp"), leaders, tokens, percent), "stars")
     linked = stars.select(F.col("b").alias("id"), F.col("a").alias("grp")).unionByName(leaders).distinct()
 
     sizes = groups.groupBy("grp").agg(F.count(F.lit(1)).alias("size"))
@@ -173,9 +161,26 @@ def similar_documents(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id"
     loose = groups.join(linked, ["grp", "id"], "left_anti").select("grp", "id")
     rest = _compare(groups, others.unionByName(loose).distinct(), tokens, percent)
 
-    found = components(stars.unionByName(rest))
+    found = components(stars.unionByName(rest), work)
     joined = (leads.select("digest", "lead").join(found.withColumnRenamed("node", "lead"), "lead", "left")
               .select("digest", F.coalesce("component", "lead").alias("component_id")))
     return (profiles.join(joined, "digest", "left")
             .select(F.col("id").alias(doc_id), "n_shingles",
                     F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")))
+
+
+def similar_documents(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Link documents whose shingle sets have ``percent`` of their union in common.
+
+    Returns one row per document: ``doc_id``, ``n_shingles`` (distinct 5-word
+    shingles, lower case) and ``component_id`` (the smallest id reachable by
+    links, itself included). Documents without words link with nothing. Rows that
+    repeat an id count as one document; a null id links with nothing and has a
+    null component. Other columns of ``docs`` are not used. ``percent`` is at
+    least 80, the similarity for which the bands find every pair.
+    """
+    if percent < 80:
+        raise ValueError("bands are laid out for a similarity of 80 percent or more")
+    bound_batches(docs.sparkSession)
+    with WorkTables(docs.sparkSession) as work:
+        return stored(_link(docs, percent, doc_id, text, work), "similar")

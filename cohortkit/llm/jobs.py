@@ -22,7 +22,7 @@ from cohortkit.llm import (
     url_filter,
     vector_search,
 )
-from cohortkit.llm.storage import ROW, new_folder, with_row_keys
+from cohortkit.llm.storage import DOC, ROW, new_folder, stored, with_row_keys
 
 #: Predicted in this order: text that is broken or spam first, then abuse.
 TOXICITY_CATEGORIES = ["low_quality", "toxic"]
@@ -32,11 +32,11 @@ def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def _toxicity_scores(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def _toxicity_scores(spark: SparkSession, docs: DataFrame, data_dir: str, text: str = "text") -> DataFrame:
     labels = _read(spark, data_dir, "labels").select(
         "doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     chain = toxicity.train_chain(_read(spark, data_dir, "documents"), labels, TOXICITY_CATEGORIES)
-    return toxicity.score_documents(docs, chain, TOXICITY_CATEGORIES)
+    return toxicity.score_documents(docs, chain, TOXICITY_CATEGORIES, text)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +144,10 @@ def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that aren't predicted to be toxic."""
-    scored = _toxicity_scores(spark, docs, data_dir)
-    return scored.where("p_toxic < 0.5").select(*docs.columns)
+    # Numbered names keep the scores apart from columns that are already named like them.
+    plain = docs.toDF(*[f"c{k}" for k in range(len(docs.columns))])
+    scored = _toxicity_scores(spark, plain, data_dir, text=f"c{docs.columns.index('text')}")
+    return scored.where("p_toxic < 0.5").select(*plain.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -154,11 +156,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Rows are compared by their texts, also where they repeat an id or have none; an id goes before none.
     Documents without words are similar to nothing.
     """
-    rows = with_row_keys(docs, "documents")
-    groups = jaccard_groups.similar_documents(rows, doc_id=ROW).select(ROW, "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW))
-    kept = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
-    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
+    rows = with_row_keys(docs)
+    texts = rows.select(ROW, F.col(DOC)["doc_id"].alias("id"), F.col(DOC)["text"].alias("text"))
+    groups = jaccard_groups.similar_documents(texts, doc_id=ROW).select(ROW, "component_id")
+    ranked = texts.select(ROW, "id").join(groups, ROW).withColumn("rank", F.struct(F.col("id").isNull().alias("no_id"), "id", ROW))
+    first = ranked.groupBy("component_id").agg(F.min("rank").alias("first"))
+    others = stored(groups.join(first, "component_id").where(F.col(ROW) != F.col(f"first.{ROW}")).select(ROW), "copies")
+    return rows.join(others, ROW, "left_anti").select(f"{DOC}.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -168,9 +172,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as often as the mix of sources takes them."""
-    rows = with_row_keys(docs, "documents")
-    plan = source_mix.mix_sources(rows, SOURCE_WEIGHTS, row_key=ROW)
-    return source_mix.take_words(rows, plan, doc_id=ROW).select(*docs.columns)
+    # Numbered names keep the plan's columns apart from those that are already named like them.
+    names = {c: f"c{k}" for k, c in enumerate(docs.columns)}
+    rows = with_row_keys(docs).select(ROW, *[F.col(DOC)[c].alias(name) for c, name in names.items()])
+    plan = source_mix.mix_sources(rows, SOURCE_WEIGHTS, doc_id=names["doc_id"], source=names["source"], text=names["text"], row_key=ROW)
+    return source_mix.take_words(rows, plan, doc_id=ROW, text=names["text"]).select(*names.values()).toDF(*docs.columns)
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,11 +10,13 @@ copied from then on. Other texts are encoded whole.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-PIECES = 100_000
+#: Bytes that the tables of pieces and words may hold, and what an entry takes besides its letters.
+HELD_BYTES, ENTRY_BYTES = 120_000_000, 150
 AT_ONCE = 500
 
 
@@ -23,9 +25,11 @@ class _Numbered(dict):
 
     def __init__(self) -> None:
         self.new: list[str] = []
+        self.bytes = 0
 
     def __missing__(self, key: str) -> int:
         self[key] = number = len(self)
+        self.bytes += len(key) + ENTRY_BYTES
         self.new.append(key)
         return number
 
@@ -102,7 +106,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; null counts as empty."""
-        if len(self.pieces) > PIECES:
+        if self.pieces.bytes + self.words.bytes > HELD_BYTES:
             self._forget()
         out: list[np.ndarray | None] = [None] * len(texts)
         regular, numbers = [], []
@@ -120,3 +124,9 @@ class PieceEncoder:
             for i, end, size in zip(regular, np.cumsum(sizes).tolist(), sizes.tolist(), strict=True):
                 out[i] = ids[end - size + 1:end]  # without the line break put before the text
         return out
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(vocabulary: str) -> PieceEncoder:
+    """This process's encoder; the tasks that run in it one after another go on with the words that it knows."""
+    return PieceEncoder(vocabulary)

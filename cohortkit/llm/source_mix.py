@@ -87,10 +87,12 @@ def take_words(docs: DataFrame, plan: DataFrame, doc_id: str = "doc_id", text: s
     Documents of which nothing is taken are left out; other columns are kept.
     ``doc_id`` names a column that differs in every row: the plan's ``row_key`` where ids may repeat or be null.
     """
-    taken = plan.select(F.col(doc_id).alias("_id"), F.col("taken").alias("_taken"), F.col("size").alias("_size")).where("_taken > 0")
-    rows = docs.join(taken, docs[doc_id].eqNullSafe(F.col("_id"))).withColumn(
-        "_part", F.explode(F.sequence(F.lit(1).cast("bigint"), F.ceil(F.col("_taken") / F.col("_size")))))
-    left = F.least(F.col("_size"), F.col("_taken") - (F.col("_part") - 1) * F.col("_size")).cast("int")
-    words = F.split(docs[text], r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    cut = F.when(left < F.col("_size"), F.array_join(F.slice(words, 1, left), "")).otherwise(docs[text])
-    return rows.select(*[cut.alias(c) if c == text else docs[c] for c in docs.columns])
+    rows = docs.select(F.col(doc_id).alias("id"), F.struct("*").alias("doc"))
+    taken = plan.where("taken > 0").select(F.col(doc_id).alias("of"), "taken", "size")
+    parts = rows.join(taken, F.col("id").eqNullSafe(F.col("of"))).withColumn(
+        "part", F.explode(F.sequence(F.lit(1).cast("bigint"), F.ceil(F.col("taken") / F.col("size")))))
+    left = F.least(F.col("size"), F.col("taken") - (F.col("part") - 1) * F.col("size")).cast("int")
+    whole = F.col("doc")[text]
+    words = F.split(whole, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    cut = F.when(left < F.col("size"), F.array_join(F.slice(words, 1, left), "")).otherwise(whole)
+    return parts.select(*[(cut if c == text else F.col("doc")[c]).alias(c) for c in docs.columns])

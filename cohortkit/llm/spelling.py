@@ -18,12 +18,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.storage import stored
+from cohortkit.llm.storage import WorkTables, stored
 
 #: Letter groups; a letter's group is its code modulo their number, which spreads the frequent letters.
 GROUPS = 12
-#: The words that one task arranges, and the most of them that share an end.
-TASK_WORDS, PART_WORDS = 100_000, 20_000
+#: The words that one task arranges, the most of them that share an end, and the most tasks at once.
+TASK_WORDS, PART_WORDS, MOST_TASKS = 25_000, 10_000, 20_000
 #: Bytes compared at once.
 CHUNK = 4_000_000
 LETTERS = "[A-Za-zÀ-ÿ]+"
@@ -163,7 +163,7 @@ def near_words(words: DataFrame, shortest: int = 6) -> DataFrame:
               .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
               .select("word", "n", "last", F.xxhash64("last", "end", "part").alias("subtree"),
                       (F.pmod(F.xxhash64("word"), "parts") == F.col("part")).alias("member")))
-    return (placed.groupBy(F.pmod("subtree", F.lit(tasks)).alias("task"))
+    return (placed.withColumn("task", F.pmod("subtree", F.lit(tasks))).repartition(min(tasks, MOST_TASKS), "task").groupBy("task")
             .applyInPandas(_search_subtrees(end), "word string, near string, near_n long"))
 
 
@@ -174,11 +174,15 @@ def group_variants(words: DataFrame, times: int = 5, shortest: int = 6) -> DataF
     ``times`` as frequent; else null. Words of fewer than ``shortest`` letters take no part. ``root`` follows the forms to the last. Also returns ``n``, ``n_near`` (words one edit
     away) and ``form_n`` (how often the form occurs).
     """
-    words = stored(words.select("word", "n").where(F.length("word") >= shortest), "words")
+    with WorkTables(words.sparkSession) as work:
+        return stored(_follow_forms(work.stored(words.select("word", "n").where(F.length("word") >= shortest), "words"), times, shortest, work), "variants")
+
+
+def _follow_forms(words: DataFrame, times: int, shortest: int, work: WorkTables) -> DataFrame:
     best = near_words(words, shortest).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("rank"), F.col("near").alias("form"))).alias("best"))
     usual = -F.col("best.rank") >= times * F.col("n")
-    forms = stored(words.join(best, "word", "left").select(
+    forms = work.stored(words.join(best, "word", "left").select(
         "word", F.when(usual, F.col("best.form")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"),
         F.when(usual, -F.col("best.rank")).alias("form_n")), "forms")
 
@@ -186,7 +190,7 @@ def group_variants(words: DataFrame, times: int = 5, shortest: int = 6) -> DataF
     links = forms.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         onward = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        step = stored(links.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
+        step = work.stored(links.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         links = step.select("word", "root")
         if step.where("moved").isEmpty():
             break

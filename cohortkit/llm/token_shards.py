@@ -6,8 +6,9 @@ A store is a folder on shared storage with
   16-bit integers (32-bit where the vocabulary needs them), each document closed by an end id;
 - ``ends-*.bin``: the end of each document in its shard, as 64-bit integers counted in ids;
 - ``keys-*.npz``: a minimal perfect hash of a share of the keys; its slots hold a
-  fingerprint of the key, the shard, the document's place in it and the number of documents with that key;
-- ``documents``, ``shards``, ``indexes``: Parquet tables that name the files in force.
+  fingerprint of the key, the first shard that has it, its place there and the number of documents with that key there;
+- ``documents``, ``shards``, ``indexes``: Parquet tables that name the files in force;
+- ``heads``: the first key of each shard, by which documents of one key are found that fill several shards.
 
 Documents are stored in ascending order of their keys. Each task writes files
 under a name of its own, and a file counts only if the Parquet table of its stage
@@ -28,11 +29,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.perfect_hash import PerfectHash
-from cohortkit.llm.piece_encoder import PieceEncoder
+from cohortkit.llm.piece_encoder import shared_encoder
 from cohortkit.llm.storage import bound_batches
 
 KEYS_PER_INDEX = 250_000
 SLICE = 200
+#: Ids that are read before they are handed on.
+READ_BYTES = 4_000_000
 
 
 def _place(folder: str, name: str) -> tuple[fs.FileSystem, str]:
@@ -65,7 +68,7 @@ def write_store(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 0,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = TaskContext.get()
         name = f"{context.partitionId():06d}-{context.taskAttemptId()}"
-        tool, ends, ids_file, place = PieceEncoder(sent.value), 0, None, 0
+        tool, ends, ids_file, place = shared_encoder(sent.value), 0, None, 0
         kind = np.dtype("<u2" if tool.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         all_ends = []
         for whole in batches:
@@ -90,14 +93,18 @@ def write_store(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 0,
             with system.open_output_stream(path) as f:
                 f.write(np.concatenate(all_ends).astype("<i8").tobytes())
 
-    ordered = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).repartitionByRange("key").sortWithinPartitions("key")
+    # The rows' numbers spread the documents of one key over several tasks.
+    numbered = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
+    ordered = numbered.repartitionByRange("key", "row").sortWithinPartitions("key", "row")
     (ordered.select(*_hashes("key"), "text")
      .mapInArrow(encode, "low long, high long, shard int, place long, size long, file string").write.parquet(f"{folder}/documents"))
     stored = spark.read.parquet(f"{folder}/documents")
     shards = stored.groupBy("shard", "file").agg(F.sum("size").alias("size"))
     shards.write.parquet(f"{folder}/shards")
 
-    keys = stored.groupBy("low", "high").agg(F.min(F.struct("shard", "place")).alias("at"), F.count(F.lit(1)).alias("copies"))
+    spans = stored.groupBy("low", "high", "shard").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("copies"))
+    spans.where("place = 0").write.parquet(f"{folder}/heads")
+    keys = spans.groupBy("low", "high").agg(F.min(F.struct("shard", "place", "copies")).alias("at"))
     parts = stored.count() // KEYS_PER_INDEX + 1
 
     def index(rows: pd.DataFrame) -> pd.DataFrame:
@@ -114,12 +121,15 @@ def write_store(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 0,
             f.write(out.getvalue())
         return pd.DataFrame({"part": [part], "index_file": [name], "parts": [parts]})
 
-    (keys.select(F.pmod("low", F.lit(parts)).alias("part"), "low", "high", "at.shard", "at.place", "copies")
+    (keys.select(F.pmod("low", F.lit(parts)).alias("part"), "low", "high", "at.*")
      .groupBy("part").applyInPandas(index, "part long, index_file string, parts long").write.parquet(f"{folder}/indexes"))
 
 
 def find_keys(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
-    """Look up distinct keys (one column) in the store: (key, shard, place, copies); unknown keys have no row."""
+    """Look up distinct keys (one column) in the store: (key, shard, place, copies).
+
+    A key has a row for each shard with documents of it; unknown keys have none.
+    """
     key = keys.columns[0]
     kind = keys.schema[key].dataType.simpleString()
     indexes = spark.read.parquet(f"{folder}/indexes")
@@ -140,9 +150,15 @@ def find_keys(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
                                     **{c: index[c][slots[hit]] for c in ("shard", "place", "copies")}})
 
     asked = keys.select(F.col(key).alias("key"), *_hashes(key)).withColumn("part", F.pmod("low", F.lit(found)))
-    return (asked.join(indexes, "part").repartition("index_file").sortWithinPartitions("index_file")
-            .select("key", "low", "high", "index_file")
-            .mapInPandas(search, f"key {kind}, shard int, place long, copies long"))
+    first = (asked.join(indexes, "part").repartition("index_file").sortWithinPartitions("index_file")
+             .select("key", "low", "high", "index_file")
+             .mapInPandas(search, f"key {kind}, shard int, place long, copies long"))
+    # There is one head per shard.
+    heads = (spark.read.parquet(f"{folder}/heads").groupBy("low", "high")
+             .agg(F.collect_list(F.struct("shard", "place", "copies")).alias("heads")))
+    later = F.filter(F.coalesce("heads", F.array()), lambda x: x["shard"] > F.col("shard"))
+    return (first.select("*", *_hashes("key")).join(F.broadcast(heads), ["low", "high"], "left")
+            .select("key", F.inline(F.concat(F.array(F.struct("shard", "place", "copies")), later))))
 
 
 def read_documents(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
@@ -160,26 +176,33 @@ def read_documents(spark: SparkSession, folder: str, keys: DataFrame) -> DataFra
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = ids_file = None
-        for whole in batches:
-            for start in range(0, whole.num_rows, SLICE):
-                b = whole.slice(start, SLICE)
-                rows = [b.column(c).to_pylist() for c in ("file", "place", "copies", "base", "size")]
-                which, begins, found = [], [], []
-                for i, (file, place, copies, base, size) in enumerate(zip(*rows, strict=True)):
-                    if file != name:
-                        if ids_file:
-                            ids_file.close()
-                        name, ends = file, np.append(0, np.frombuffer(_read_all(folder, f"ends-{file}.bin"), "<i8"))
-                        system, path = _place(folder, f"ids-{file}.bin")
-                        ids_file = system.open_input_file(path)
-                        kind = np.dtype(f"<u{ids_file.size() // size}")
-                    for own in range(place, place + copies):
-                        raw = ids_file.read_at(int(ends[own + 1] - ends[own]) * kind.itemsize, int(ends[own]) * kind.itemsize)
-                        which.append(i)
-                        begins.append(base + int(ends[own]))
-                        found.append(np.frombuffer(raw, kind).astype("<u4").tobytes())
-                yield pa.RecordBatch.from_arrays([b.column("key").take(pa.array(which, pa.int64())), pa.array(begins, pa.int64()),
-                                                  pa.array(found, pa.binary())], [key, "start", "ids"])
+        names, begins, found, held = [], [], [], 0
+
+        def batch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.concat_arrays(names), pa.array(begins, pa.int64()), pa.array(found, pa.binary())],
+                                              [key, "start", "ids"])
+
+        for b in batches:
+            rows = [b.column(c).to_pylist() for c in ("file", "place", "copies", "base", "size")]
+            for i, (file, place, copies, base, size) in enumerate(zip(*rows, strict=True)):
+                if file != name:
+                    if ids_file:
+                        ids_file.close()
+                    name, ends = file, np.append(0, np.frombuffer(_read_all(folder, f"ends-{file}.bin"), "<i8"))
+                    system, path = _place(folder, f"ids-{file}.bin")
+                    ids_file = system.open_input_file(path)
+                    kind = np.dtype(f"<u{ids_file.size() // size}")
+                for own in range(place, place + copies):
+                    raw = ids_file.read_at(int(ends[own + 1] - ends[own]) * kind.itemsize, int(ends[own]) * kind.itemsize)
+                    names.append(b.column("key").slice(i, 1))
+                    begins.append(base + int(ends[own]))
+                    found.append(np.frombuffer(raw, kind).astype("<u4").tobytes())
+                    held += len(found[-1])
+                    if held > READ_BYTES:
+                        yield batch()
+                        names, begins, found, held = [], [], [], 0
+        if found:
+            yield batch()
         if ids_file:
             ids_file.close()
 
