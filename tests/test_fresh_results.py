@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import shutil
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -10,9 +12,18 @@ from cohortkit.plans import analysis_jobs, cohort_jobs
 from cohortkit.sources.io import read_csv, write_csv
 
 
+def _copy(source: str, target: str) -> None:
+    """Copy the files of a folder without their modes, so that the copies can be replaced."""
+    for at, _, names in os.walk(source):
+        to = Path(target, os.path.relpath(at, source))
+        to.mkdir(parents=True)
+        for name in names:
+            shutil.copyfile(Path(at, name), to / name)
+
+
 def test_replaced_files_give_new_results(spark, sf001, scratch):
     folder = f"{scratch}/replaced"
-    shutil.copytree(sf001, folder)
+    _copy(sf001, folder)
     jobs = [cohort_jobs.index_dates, cohort_jobs.build_cohort, cohort_jobs.cohort_attrition, analysis_jobs.classify_exposure,
             analysis_jobs.build_analysis_set, analysis_jobs.risk_sets]
     read = lambda data_dir: [sorted(map(str, job(spark, data_dir).collect())) for job in jobs]
@@ -21,7 +32,7 @@ def test_replaced_files_give_new_results(spark, sf001, scratch):
     half.toPandas().to_parquet(f"{folder}/enrollment.parquet", coerce_timestamps="us")
     after = read(folder)
     other = f"{scratch}/elsewhere"
-    shutil.copytree(folder, other)
+    _copy(folder, other)
     assert after == read(other) and all(a != b for a, b in zip(after, before, strict=True))
 
 
