@@ -2,8 +2,7 @@
 
 Byte-level BPE vocabularies split a text into words before they look for
 merges. A text whose words are separated by single spaces or line breaks can be cut
-there, and before the full stop or comma that ends a word, without changing the ids.
-Corpora repeat their words, so the ids of each distinct word are found once and
+there without changing the ids. Corpora repeat their words, so the ids of each distinct piece are found once and
 copied from then on. Other texts are encoded whole.
 """
 
@@ -11,12 +10,13 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Bytes that the tables of pieces and words may hold, and what an entry takes besides its letters.
-HELD_BYTES, ENTRY_BYTES = 120_000_000, 150
+#: Bytes that the table of pieces may hold, and what an entry takes besides its letters.
+HELD_BYTES, ENTRY_BYTES = 250_000_000, 150
 AT_ONCE = 500
 
 
@@ -25,25 +25,30 @@ class _Numbered(dict):
 
     def __init__(self) -> None:
         self.new: list[str] = []
-        self.bytes = 0
 
     def __missing__(self, key: str) -> int:
         self[key] = number = len(self)
-        self.bytes += len(key) + ENTRY_BYTES
         self.new.append(key)
         return number
 
 
 class _Spans:
-    """A growing table of rows of different length."""
+    """A growing table of rows of different length; its arrays double when they are full."""
 
     def __init__(self) -> None:
-        self.starts, self.sizes, self.values = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.n_rows = self.n_values = 0
+        self.starts, self.sizes, self.values = np.zeros(1024, np.int64), np.zeros(1024, np.int64), np.zeros(1024, np.uint32)
 
     def add(self, values: np.ndarray, sizes: np.ndarray) -> None:
-        self.starts = np.append(self.starts, len(self.values) + np.cumsum(sizes) - sizes)
-        self.sizes = np.append(self.sizes, sizes)
-        self.values = np.append(self.values, values.astype(np.uint32))
+        rows, ends = self.n_rows + len(sizes), self.n_values + len(values)
+        if rows > len(self.sizes):
+            self.starts, self.sizes = (np.resize(x, 2 * rows) for x in (self.starts, self.sizes))
+        if ends > len(self.values):
+            self.values = np.resize(self.values, 2 * ends)
+        self.starts[self.n_rows:rows] = self.n_values + np.cumsum(sizes) - sizes
+        self.sizes[self.n_rows:rows] = sizes
+        self.values[self.n_values:ends] = values
+        self.n_rows, self.n_values = rows, ends
 
     def of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows' values one after another, and the rows' lengths."""
@@ -77,36 +82,29 @@ class PieceEncoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _forget(self) -> None:
-        self.pieces, self.words = _Numbered(), _Numbered()
-        self.piece_words, self.word_ids = _Spans(), _Spans()
-
-    def _parts(self, piece: str) -> list[int]:
-        """Word numbers of a piece: a line break or a space, a word, and the stop or comma after it."""
-        word = piece[1:] if piece[:1] == "\n" else f" {piece}"
-        stem = word.rstrip(".,")
-        parts = [self.words["\n"]] if piece[:1] == "\n" else []
-        if stem != word and stem[-1:].isalnum():
-            return [*parts, self.words[stem], self.words[word[len(stem):]]]
-        return [*parts, self.words[word]]
+        self.pieces, self.piece_ids, self.held = _Numbered(), _Spans(), 0
 
     def _learn(self) -> None:
-        """Find the ids of the pieces met since the last call."""
-        parts = [self._parts(p) for p in self.pieces.new]
-        self.piece_words.add(np.fromiter((w for own in parts for w in own), np.int64), _counts(parts))
-        new = self.words.new
-        if new[:1] == ["\n"]:  # the first word ever met
-            self.word_ids.add(np.array([self.line_break]), np.array([1]))
-            new = new[1:]
-        lines = ["\n".join([*new[i:i + AT_ONCE], ""]) for i in range(0, len(new), AT_ONCE)]
+        """Find the ids of the pieces met since the last call: a space or a line break, and the word after it."""
+        new = self.pieces.new
+        self.held += sum(map(len, new)) + ENTRY_BYTES * len(new)
+        first = np.fromiter((p[0] == "\n" for p in new), bool, len(new))
+        words = [p[1:] if p[0] == "\n" else f" {p}" for p in new]
+        lines = ["\n".join([*words[i:i + AT_ONCE], ""]) for i in range(0, len(words), AT_ONCE)]
+        start = 0
         for found in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False):
             ids = np.array(found.ids, np.int64)
             ends = np.flatnonzero(ids == self.line_break)
-            self.word_ids.add(ids[ids != self.line_break], np.diff(np.append(-1, ends)) - 1)
-        self.pieces.new, self.words.new = [], []
+            sizes = np.diff(np.append(-1, ends)) - 1
+            own = first[start:start + len(sizes)]
+            ids = np.insert(ids[ids != self.line_break], (np.cumsum(sizes) - sizes)[own], self.line_break)
+            self.piece_ids.add(ids, sizes + own)
+            start += len(sizes)
+        self.pieces.new = []
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; null counts as empty."""
-        if self.pieces.bytes + self.words.bytes > HELD_BYTES:
+        if self.held > HELD_BYTES:
             self._forget()
         out: list[np.ndarray | None] = [None] * len(texts)
         regular, numbers = [], []
@@ -118,9 +116,8 @@ class PieceEncoder:
                 out[i] = np.array(self._ids(text) if text else [], np.uint32)
         if regular:
             self._learn()
-            words, n_words = self.piece_words.of(np.fromiter((n for own in numbers for n in own), np.int64))
-            ids, n_ids = self.word_ids.of(words)
-            sizes = _sums(n_ids, _sums(n_words, _counts(numbers)))
+            ids, n_ids = self.piece_ids.of(np.fromiter(chain.from_iterable(numbers), np.int64))
+            sizes = _sums(n_ids, _counts(numbers))
             for i, end, size in zip(regular, np.cumsum(sizes).tolist(), sizes.tolist(), strict=True):
                 out[i] = ids[end - size + 1:end]  # without the line break put before the text
         return out
