@@ -114,3 +114,40 @@ def outcome_summary(analysis: DataFrame, study: Study = DEFAULT_STUDY) -> DataFr
         "n_members", "n_events",
         F.round(F.col("days") / F.lit(study.days_per_year), 1).alias("person_years"),
     )
+
+
+#: Diagnoses (ICD-10-CM) of the baseline table: hypertension, diabetes, anxiety, reflux, asthma.
+COMORBIDITIES = ("I10", "E11.9", "F41.1", "K21.9", "J45.909")
+
+
+def baseline_characteristics(analysis: DataFrame, claims: DataFrame, diagnoses: tuple[str, ...] = COMORBIDITIES) -> DataFrame:
+    """Means and shares of vaccinated and unvaccinated members at index, with standardized differences.
+
+    One row per characteristic and level: the means of age and screening count, and the share of members in each region
+    and with each of ``diagnoses`` on or before the index date. ``std_diff`` is the difference over the root of the
+    groups' mean variance, null where that is 0 or undefined; an empty group has null values.
+    """
+    groups = {"vaccinated": F.col("exposure_status") == "vaccinated", "unvaccinated": F.col("exposure_status") != "vaccinated"}
+    means = ("age_at_index", "baseline_screen_n")
+    only = lambda own, c: F.when(own, F.col(c))
+    total = analysis.agg(*[F.count_if(own).alias(f"n_{g}") for g, own in groups.items()],
+                         *[f(only(own, c)).alias(f"{name}_{c}_{g}") for g, own in groups.items() for c in means
+                           for name, f in (("mean", F.avg), ("var", F.var_samp))]).first()
+    spark = analysis.sparkSession
+    numbers = spark.createDataFrame(
+        [(c, "mean", *[total[f"{k}_{c}_{g}"] for g in groups for k in ("mean", "var")]) for c in means],
+        "characteristic string, level string, vaccinated double, var1 double, unvaccinated double, var0 double")
+
+    first = (claims.where(F.col("dx_code").isin(list(diagnoses))).groupBy("member_id", F.col("dx_code").alias("level"))
+             .agg(F.min("claim_date").alias("since")))
+    ill = (analysis.select("member_id", "index_date", "exposure_status").join(first, "member_id")
+           .where("since <= index_date").select(F.lit("diagnosis").alias("characteristic"), "level", "exposure_status"))
+    living = analysis.where("region IS NOT NULL").select(F.lit("region").alias("characteristic"), F.col("region").alias("level"), "exposure_status")
+    always = spark.createDataFrame([("diagnosis", d, None) for d in diagnoses], "characteristic string, level string, exposure_status string")
+    share = lambda g: F.count_if(groups[g]) / F.lit(float(total[f"n_{g}"]) or None).cast("double")
+    shares = ill.unionByName(living).unionByName(always).groupBy("characteristic", "level").agg(*[share(g).alias(g) for g in groups])
+    variance = lambda g: F.col(g) * (1 - F.col(g))
+    every = shares.withColumn("var1", variance("vaccinated")).withColumn("var0", variance("unvaccinated")).unionByName(numbers)
+    root = F.sqrt((F.col("var1") + F.col("var0")) / 2)
+    return every.select("characteristic", "level", "vaccinated", "unvaccinated",
+                        F.when(root > 0, (F.col("vaccinated") - F.col("unvaccinated")) / root).alias("std_diff"))

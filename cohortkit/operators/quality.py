@@ -136,3 +136,23 @@ def late_registry_records(registry: DataFrame) -> DataFrame:
     return (r.groupBy("source", delay_band(F.col("delay")).alias("band"))
             .agg(F.count(F.lit(1)).alias("n_records"), F.countDistinct("member_id").alias("n_members"),
                  F.max("delay").alias("max_delay_days")))
+
+
+def correct_products(registry: DataFrame, claims: DataFrame, windows: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Every registry row with corrected_cvx_code and action.
+
+    A flagged dose is 'corrected' if exactly one code would clear it: a medical claim of the member shows that product, and
+    the dose lies within its availability. Other flagged doses are 'unresolved', the rest 'kept'; both keep their code.
+    Copies of a row get the same action.
+    """
+    judged = reconcile(registry, claims, windows, study).select(*REGISTRY_COLUMNS, "flagged")
+    codes = broadcast_if_small(windows.select(
+        F.col("cvx_code").alias("code"), cvx_product("cvx_code", study).alias("_c_product"), "available_from", "available_to"))
+    shown = (judged.where("flagged").select("member_id", "dose_date").distinct()
+             .join(claim_products(claims, study), F.col("member_id") == F.col("_c_member")).join(codes, "_c_product"))
+    within = (F.col("dose_date") >= F.col("available_from")) & (F.col("available_to").isNull() | (F.col("dose_date") <= F.col("available_to")))
+    clearing = shown.where(within).groupBy("member_id", "dose_date").agg(F.collect_set("code").alias("codes"))
+    found = F.col("flagged") & F.coalesce(F.size("codes") == 1, F.lit(False))
+    return judged.join(clearing, ["member_id", "dose_date"], "left").select(
+        *REGISTRY_COLUMNS, F.when(found, F.get("codes", F.lit(0))).otherwise(F.col("cvx_code")).alias("corrected_cvx_code"),
+        F.when(found, "corrected").when(F.col("flagged"), "unresolved").otherwise("kept").alias("action"))

@@ -81,6 +81,16 @@ def build_analysis_set(spark: SparkSession, data_dir: str, study: Study = DEFAUL
     return _written(run, run.analysis_set, output_path(spark, "analysis_set", out_dir))
 
 
+def baseline_characteristics(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY,
+                             out_dir: str | None = None) -> DataFrame:
+    """Age, region, screening and comorbidities of vaccinated and unvaccinated members; writes a CSV."""
+    run = _run(spark, data_dir, study)
+    members = write_table(run.analysis_set, output_path(spark, "baseline_members", out_dir))
+    out = write_table(O.baseline_characteristics(members, run.tables.medical_claims), output_path(spark, "baseline_characteristics", out_dir))
+    write_csv(out, output_path(spark, "baseline_characteristics_csv", out_dir), order_by=["characteristic", "level"])
+    return out
+
+
 def outcome_summary(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY,
                     out_dir: str | None = None) -> DataFrame:
     """Members, events and person-years by ever-vaccinated status; writes a CSV."""

@@ -15,7 +15,7 @@ from cohortkit.plans.study import StudyRun
 from cohortkit.sources.io import (cache, output_path, preview, read_csv, table_counts, write_csv,
                                   write_table)
 from cohortkit.sources.schemas import SCHEMAS, TABLE_NAMES
-from cohortkit.sources.tables import load_tables
+from cohortkit.sources.tables import Tables, load_tables
 from cohortkit.study import DEFAULT_STUDY, Study
 
 
@@ -60,21 +60,26 @@ def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.check_value_rules(load_tables(spark, data_dir))
 
 
-def validate_and_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split every table into clean and quarantined rows (with the rules they break),
-    write both and the rule report, and return row counts per table."""
-    t = load_tables(spark, data_dir)
-    root = output_path(spark, "validation", out_dir)
-    counts = []
+def write_clean_tables(t: Tables, root: str) -> tuple[dict[str, DataFrame], list[tuple]]:
+    """Write the clean and the quarantined rows of every table; returns the clean tables and each table's row counts."""
+    tables, counts = {}, []
     for name in TABLE_NAMES:
         annotated = cache(V.annotate_violations(t, name))
         ok = F.size("broken_rules") == 0
-        clean = write_table(annotated.where(ok).drop("broken_rules"), f"{root}/clean/{name}")
-        bad = write_table(annotated.where(~ok).select(F.lit(name).alias("table_name"), "*"),
-                          f"{root}/quarantine/{name}")
+        tables[name] = write_table(annotated.where(ok).drop("broken_rules"), f"{root}/clean/{name}")
+        bad = write_table(annotated.where(~ok).select(F.lit(name).alias("table_name"), "*"), f"{root}/quarantine/{name}")
         annotated.unpersist()
-        n_clean, n_bad = clean.count(), bad.count()
+        n_clean, n_bad = tables[name].count(), bad.count()
         counts.append((name, n_clean + n_bad, n_clean, n_bad))
+    return tables, counts
+
+
+def validate_and_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split every table into clean and quarantined rows (with the rules they break),
+    write both and the rule report, and return row counts per table."""
+    t = load_tables(spark, data_dir)
+    root = output_path(spark, "validation", out_dir)
+    _, counts = write_clean_tables(t, root)
     write_table(V.check_not_null(t), f"{root}/report/not_null")
     write_table(V.check_primary_keys(t), f"{root}/report/primary_keys")
     write_table(V.check_foreign_keys(t), f"{root}/report/foreign_keys")

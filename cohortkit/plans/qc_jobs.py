@@ -51,6 +51,22 @@ def reconcile_registry(spark: SparkSession, data_dir: str, study: Study = DEFAUL
     return recon
 
 
+def correct_registry_products(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY,
+                              out_dir: str | None = None) -> DataFrame:
+    """Reclassify miscoded doses to the product that the member's claims show.
+
+    Writes the corrected registry and the doses that stay unresolved, as a list to ask the feeds about.
+    """
+    t = load_tables(spark, data_dir)
+    judged = write_table(Q.correct_products(t.vaccine_registry, t.medical_claims, t.product_availability, study),
+                         output_path(spark, "corrected_products", out_dir))
+    columns = [F.col("corrected_cvx_code").alias(c) if c == "cvx_code" else F.col(c) for c in t.vaccine_registry.columns]
+    write_table(judged.select(*columns), output_path(spark, "corrected_registry", out_dir))
+    write_csv(judged.where("action = 'unresolved'").select(*t.vaccine_registry.columns),
+              output_path(spark, "unresolved_doses_csv", out_dir), order_by=["source", "registry_id"])
+    return judged.select("registry_id", "member_id", "dose_date", "source", "cvx_code", "corrected_cvx_code", "action")
+
+
 def qc_summary(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Headline QC numbers."""
     return Q.qc_summary(_recon(spark, data_dir, study))

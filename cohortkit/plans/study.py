@@ -29,6 +29,16 @@ class StudyRun:
         self.tables = tables
         self.study = study
         self.stage_dir = stage_dir.rstrip("/") if stage_dir else None
+        self.shared = {}
+
+    def variant(self, study: Study) -> StudyRun:
+        """The same tables under another study with the same code sets; what doesn't depend on the cohort is computed once."""
+        for stage in ("claim_days", "rollup"):
+            if stage not in self.shared:
+                self.shared[stage] = self.keep(getattr(self, stage))
+        run = StudyRun(self.tables, study)
+        run.__dict__.update(self.shared)
+        return run
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         if self.stage_dir is None:
