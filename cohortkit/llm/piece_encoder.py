@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Bytes that the table of pieces may hold, and what an entry takes besides its letters.
-HELD_BYTES, ENTRY_BYTES = 250_000_000, 150
+HELD_BYTES, ENTRY_BYTES = 170_000_000, 150
 AT_ONCE = 500
 
 
