@@ -11,7 +11,7 @@ from cohortkit.operators import contracts as V
 from cohortkit.operators import feasibility as FE
 from cohortkit.operators import quality as Q
 from cohortkit.plans.analysis_jobs import run_survival_analysis
-from cohortkit.plans.study import StudyRun
+from cohortkit.plans.cohort_jobs import build_cohort
 from cohortkit.sources.io import (cache, output_path, preview, read_csv, table_counts, write_csv,
                                   write_table)
 from cohortkit.sources.schemas import SCHEMAS, TABLE_NAMES
@@ -114,11 +114,8 @@ def full_study_run(spark: SparkSession, data_dir: str, study: Study = DEFAULT_ST
     t = load_tables(spark, data_dir)
     n = {}
     n["validate_and_quarantine"] = validate_and_quarantine(spark, data_dir, f"{root}/validation").count()
-    run = StudyRun(t, study)
-    cohort = write_table(run.cohort, f"{root}/cohort")
-    attr = write_table(run.attrition, f"{root}/attrition")
-    write_csv(attr, f"{root}/attrition_csv", order_by=["step"])
-    n["build_cohort"], n["cohort_attrition"] = cohort.count(), attr.count()
+    n["build_cohort"] = build_cohort(spark, data_dir, study, root).count()
+    n["cohort_attrition"] = spark.read.parquet(f"{root}/attrition").count()
     n["survival_analysis_job"] = run_survival_analysis(spark, t, study, f"{root}/analysis").count()
     recon = write_table(Q.reconcile(t.vaccine_registry, t.medical_claims, t.product_availability, study),
                         f"{root}/reconciled_registry")
