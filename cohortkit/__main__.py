@@ -16,12 +16,12 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from cohortkit.plans import analysis_jobs, cohort_jobs, data_jobs, feasibility_jobs, qc_jobs
+from cohortkit.plans import analysis_jobs, cohort_jobs, comparison_jobs, data_jobs, feasibility_jobs, qc_jobs
 from cohortkit.session import configure
 from cohortkit.sources.io import OUTPUT_DIR_CONF
 from cohortkit.streaming import jobs as stream_jobs
 
-JOB_MODULES = (cohort_jobs, analysis_jobs, qc_jobs, feasibility_jobs, data_jobs, stream_jobs)
+JOB_MODULES = (cohort_jobs, analysis_jobs, comparison_jobs, qc_jobs, feasibility_jobs, data_jobs, stream_jobs)
 
 
 def jobs() -> dict:

@@ -7,7 +7,7 @@ member with very many records costs no more than one aggregation buffer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.study import DEFAULT_STUDY, Study
@@ -123,3 +123,19 @@ def exposure_summary(followup: DataFrame) -> DataFrame:
     return (followup.groupBy("exposure_status",
                              F.coalesce("exposure_timing", F.lit("n/a")).alias("exposure_timing"))
             .agg(F.count(F.lit(1)).alias("n_members")))
+
+
+def dose_history(evidence: DataFrame) -> DataFrame:
+    """One row per member and day with vaccine evidence, which counts as one dose however many rows report it.
+
+    ``evidence`` has member_id, d (date), src and product (null if the code names none). ``product`` is the only one
+    that the day's rows name; with several, it is null and ``product_conflict`` is true.
+    """
+    seen = lambda src: F.count_if(F.col("src") == src) > 0
+    days = evidence.groupBy("member_id", F.col("d").alias("dose_date")).agg(
+        seen("registry").alias("in_registry"), seen("claims").alias("in_medical"), seen("pharmacy").alias("in_pharmacy"),
+        F.min("product").alias("low"), F.max("product").alias("high"))
+    return days.select(
+        "member_id", "dose_date", F.row_number().over(Window.partitionBy("member_id").orderBy("dose_date")).alias("dose_seq"),
+        "in_registry", "in_medical", "in_pharmacy", F.when(F.col("low") == F.col("high"), F.col("low")).alias("product"),
+        F.coalesce(F.col("low") != F.col("high"), F.lit(False)).alias("product_conflict"))

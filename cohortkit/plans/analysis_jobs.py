@@ -11,6 +11,7 @@ from cohortkit.operators import cox
 from cohortkit.operators import exposure as X
 from cohortkit.operators import outcomes as O
 from cohortkit.operators import survival as SV
+from cohortkit.operators import matching
 from cohortkit.operators.claims import exact_quantiles
 from cohortkit.operators.quality import reconcile
 from cohortkit.operators.tableops import table_diff
@@ -220,14 +221,14 @@ def approx_followup_quantiles(spark: SparkSession, data_dir: str, study: Study =
 
 
 def product_evidence(tables, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Vaccine evidence rows with the product each names (NULL for an unknown code)."""
+    """Vaccine evidence rows with their source and the product each names (NULL for an unknown code)."""
     ndc_map = {p.ndc: p.name for p in study.products}
-    reg = tables.vaccine_registry.select("member_id", F.col("dose_date").alias("d"),
+    reg = tables.vaccine_registry.select("member_id", F.col("dose_date").alias("d"), F.lit("registry").alias("src"),
                                          cvx_product("cvx_code", study).alias("product"))
     med = (X.claims_evidence(tables.medical_claims, study)
-           .select("member_id", F.col("exposure_date").alias("d"), cpt_product("cpt", study).alias("product")))
+           .select("member_id", F.col("exposure_date").alias("d"), "src", cpt_product("cpt", study).alias("product")))
     rx = (tables.pharmacy_claims.where(F.col("ndc").isin(list(study.vaccine_ndc)))
-          .select("member_id", F.col("fill_date").alias("d"), map_codes("ndc", ndc_map).alias("product")))
+          .select("member_id", F.col("fill_date").alias("d"), F.lit("pharmacy").alias("src"), map_codes("ndc", ndc_map).alias("product")))
     return reg.unionByName(med).unionByName(rx)
 
 
@@ -287,3 +288,23 @@ def competing_risk_incidence(spark: SparkSession, data_dir: str, study: Study =
         "n_risk", "n_event", "n_competing",
         (F.lit(100.0) * cif1).alias("cum_inc_pct"), (F.lit(100.0) * cif2).alias("cum_inc_death_pct"),
         (F.lit(100.0) * (F.lit(1.0) - F.col("km_outcome"))).alias("naive_km_cum_inc_pct"))
+
+
+def consolidate_dose_history(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None) -> DataFrame:
+    """Dose history per member from all three feeds; writes it, and the doses that the registry lacks."""
+    path = output_path(spark, "dose_history", out_dir)
+    doses = write_table(X.dose_history(product_evidence(load_tables(spark, data_dir), study)), f"{path}/doses")
+    write_table(doses.where("NOT in_registry"), f"{path}/missing_from_registry")
+    return doses
+
+
+def match_new_vaccinees(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, out_dir: str | None = None) -> DataFrame:
+    """New-user cohort: members vaccinated during follow-up, each with a comparator not yet vaccinated that day; writes the table."""
+    run = _run(spark, data_dir, study)
+    members = (run.analysis_set.select("member_id", "index_date", "exit_date", "event")
+               .join(run.cohort.select("member_id", "birth_year", "region"), "member_id")
+               .join(run.rollup.select("member_id", F.col("first_exposure_date").alias("first_dose")), "member_id", "left"))
+    matched = matching.match_new_vaccinees(materialize(members, "matching_members"))
+    return write_table(matched.select("vaccinated_id", "match_date", "vaccinated_exit", "vaccinated_event",
+                                      "comparator_id", "comparator_exit", "comparator_event"),
+                       output_path(spark, "matched_cohort", out_dir))
