@@ -1,12 +1,12 @@
 """Feasibility profile of the raw tables, independent of the cohort.
 
-Each section is computed with one conditional aggregation (count_if per
-metric) and laid out as rows, instead of one scan per metric.
+Every metric is an aggregate over one row per member, so a section, or the whole report, is
+one aggregation whose counts are laid out as rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import pct
@@ -14,34 +14,46 @@ from cohortkit.operators.cohort import distinct_members
 from cohortkit.operators.exposure import claims_evidence, pharmacy_evidence
 from cohortkit.study import DEFAULT_STUDY, Study
 
-SECTION_COLUMNS = ("seq", "section", "metric", "n_members")
+#: A report row: its number, section and name, and the aggregate that counts its members.
+Metric = tuple[int, str, str, Column]
 
 
-def _rows(agg_row: DataFrame, section: str, metrics: list[tuple[int, str, str]]) -> DataFrame:
-    """Turn a one-row aggregate with columns ``c<seq>`` into (seq, section, metric, n_members) rows."""
-    return agg_row.select(F.inline(F.array(*[
-        F.struct(F.lit(seq).alias("seq"), F.lit(section).alias("section"), F.lit(metric).alias("metric"),
-                 F.col(col).cast("bigint").alias("n_members"))
-        for seq, metric, col in metrics])))
+def _report(df: DataFrame, metrics: list[Metric]) -> DataFrame:
+    """Compute all metrics in one aggregation and return a row (seq, section, metric, n_members) for each."""
+    counts = df.agg(*[n.cast("bigint").alias(f"c{seq}") for seq, _, _, n in metrics])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(seq).alias("seq"), F.lit(section).alias("section"), F.lit(metric).alias("metric"), F.col(f"c{seq}").alias("n_members"))
+        for seq, section, metric, _ in metrics])))
+
+
+def member_sources(tables, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """One row per member that any feed names, with a flag for each feed and for vaccine evidence; reads each feed once."""
+    flags = ("in_medical", "in_pharmacy", "in_registry", "in_mortality", "in_claims")
+    yes = F.lit(True)
+
+    def named(table: str, **own: Column) -> DataFrame:
+        return tables[table].select("member_id", *[own.get(f, F.lit(False)).alias(f) for f in flags])
+
+    tagged = (named("medical_claims", in_medical=yes, in_claims=F.col("proc_code").isin(list(study.vaccine_cpt)))
+              .unionByName(named("pharmacy_claims", in_pharmacy=yes, in_claims=F.col("ndc").isin(list(study.vaccine_ndc))))
+              .unionByName(named("vaccine_registry", in_registry=yes)).unionByName(named("mortality", in_mortality=yes)))
+    return tagged.where("member_id IS NOT NULL").groupBy("member_id").agg(*[F.coalesce(F.bool_or(f), F.lit(False)).alias(f) for f in flags])
+
+
+def _coverage_metrics() -> list[Metric]:
+    return [(1, "source_population", "all_members", F.count_if("known"))] + [
+        (seq, "data_source_coverage", f"with_{name}", F.count_if(flag)) for seq, name, flag in (
+            (2, "medical_claim", "in_medical"), (3, "pharmacy_claim", "in_pharmacy"),
+            (4, "registry_record", "in_registry"), (5, "mortality_record", "in_mortality"))]
+
+
+def _known_members(tables) -> DataFrame:
+    return distinct_members(tables.member_demographics).select(F.lit(True).alias("known"))
 
 
 def source_coverage(tables) -> DataFrame:
     """seq 1-5: all members, then distinct members in medical, pharmacy, registry, mortality."""
-    total = distinct_members(tables.member_demographics).agg(F.count(F.lit(1)).alias("c1"))
-    tagged = (tables.medical_claims.select(F.lit(2).alias("seq"), "member_id")
-              .unionByName(tables.pharmacy_claims.select(F.lit(3).alias("seq"), "member_id"))
-              .unionByName(tables.vaccine_registry.select(F.lit(4).alias("seq"), "member_id"))
-              .unionByName(tables.mortality.select(F.lit(5).alias("seq"), "member_id")))
-    per_source = (tagged.where(F.col("member_id").isNotNull()).distinct()
-                  .groupBy().pivot("seq", [2, 3, 4, 5]).agg(F.count(F.lit(1))))
-    per_source = per_source.select(*[F.coalesce(F.col(str(s)), F.lit(0)).alias(f"c{s}") for s in (2, 3, 4, 5)])
-    both = total.unionByName(per_source, allowMissingColumns=True).agg(
-        *[F.max(f"c{s}").alias(f"c{s}") for s in (1, 2, 3, 4, 5)])
-    one = _rows(both, "source_population", [(1, "all_members", "c1")])
-    rest = _rows(both, "data_source_coverage", [(2, "with_medical_claim", "c2"), (3, "with_pharmacy_claim", "c3"),
-                                                (4, "with_registry_record", "c4"),
-                                                (5, "with_mortality_record", "c5")])
-    return one.unionByName(rest)
+    return _report(_known_members(tables).unionByName(member_sources(tables), allowMissingColumns=True), _coverage_metrics())
 
 
 def evidence_flags(tables, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -54,20 +66,28 @@ def evidence_flags(tables, study: Study = DEFAULT_STUDY) -> DataFrame:
             .agg(F.bool_or("r").alias("in_registry"), F.bool_or("c").alias("in_claims")))
 
 
+def _overlap_metrics() -> list[Metric]:
+    r, c = F.col("in_registry"), F.col("in_claims")
+    return [(seq, "cross_source_vaccine", name, n) for seq, name, n in (
+        (10, "hpv_any_source", F.count_if(r | c)), (11, "hpv_registry_only", F.count_if(r & ~c)), (12, "hpv_claims_only", F.count_if(~r & c)),
+        (13, "hpv_both_sources", F.count_if(r & c)), (14, "hpv_no_evidence", F.count_if("known") - F.count_if(r | c)))]
+
+
 def source_overlap(tables, study: Study = DEFAULT_STUDY) -> DataFrame:
     """seq 10-14: members with evidence from any source, registry only, claims only, both, none."""
-    flags = evidence_flags(tables, study)
-    total = distinct_members(tables.member_demographics).agg(F.count(F.lit(1)).alias("total"))
-    r, c = F.col("in_registry"), F.col("in_claims")
-    counts = flags.agg(
-        F.count(F.lit(1)).alias("c10"), F.count_if(r & ~c).alias("c11"),
-        F.count_if(~r & c).alias("c12"), F.count_if(r & c).alias("c13"))
-    both = total.unionByName(counts, allowMissingColumns=True).agg(
-        *[F.max(x).alias(x) for x in ("total", "c10", "c11", "c12", "c13")])
-    both = both.select("*", (F.col("total") - F.coalesce(F.col("c10"), F.lit(0))).alias("c14"))
-    return _rows(both, "cross_source_vaccine", [
-        (10, "hpv_any_source", "c10"), (11, "hpv_registry_only", "c11"), (12, "hpv_claims_only", "c12"),
-        (13, "hpv_both_sources", "c13"), (14, "hpv_no_evidence", "c14")])
+    return _report(_known_members(tables).unionByName(evidence_flags(tables, study), allowMissingColumns=True), _overlap_metrics())
+
+
+def _people(tables, flags: DataFrame, year: int, how: str) -> DataFrame:
+    """Members with their age in ``year``, summed span days and ``flags``; a full join also keeps members that only a feed names."""
+    days = (tables.enrollment.where(F.col("enroll_end").isNotNull() & F.col("enroll_start").isNotNull())
+            .groupBy("member_id").agg(F.sum(F.datediff("enroll_end", "enroll_start")).alias("days_covered")))
+    j = (distinct_members(tables.member_demographics).withColumn("known", F.lit(True))
+         .join(days, "member_id", "left").join(flags, "member_id", how))
+    return j.withColumns({
+        "attained_age": (F.lit(year) - F.col("birth_year")).cast("int"),
+        "days_covered": F.coalesce("days_covered", F.lit(0)).cast("bigint"),
+        "in_registry": F.coalesce("in_registry", F.lit(False)), "in_claims": F.coalesce("in_claims", F.lit(False))})
 
 
 def member_profile(tables, study: Study = DEFAULT_STUDY, as_of_year: int | None = None) -> DataFrame:
@@ -77,59 +97,45 @@ def member_profile(tables, study: Study = DEFAULT_STUDY, as_of_year: int | None
     negative, spans without an end are skipped.
     """
     year = study.as_of_year if as_of_year is None else as_of_year
-    members = distinct_members(tables.member_demographics)
-    days = (tables.enrollment.where(F.col("enroll_end").isNotNull() & F.col("enroll_start").isNotNull())
-            .groupBy("member_id").agg(F.sum(F.datediff("enroll_end", "enroll_start")).alias("days_covered")))
-    flags = evidence_flags(tables, study)
-    j = members.join(days, "member_id", "left").join(flags, "member_id", "left")
-    return j.select(
-        "member_id", "sex",
-        (F.lit(year) - F.col("birth_year")).cast("int").alias("attained_age"),
-        F.coalesce("days_covered", F.lit(0)).cast("bigint").alias("days_covered"),
-        F.coalesce("in_registry", F.lit(False)).alias("in_registry"),
-        F.coalesce("in_claims", F.lit(False)).alias("in_claims"),
-        "region",
-    )
+    return _people(tables, evidence_flags(tables, study), year, "left").select(
+        "member_id", "sex", "attained_age", "days_covered", "in_registry", "in_claims", "region")
+
+
+def _demographic_metrics() -> list[Metric]:
+    age, sex, region = F.col("attained_age"), F.col("sex"), F.col("region")
+    return [(seq, "demographic_coverage", name, F.count_if(test)) for seq, name, test in (
+        (20, "sex_female", sex == "F"), (21, "sex_male", sex == "M"), (22, "age_lt_18", age < 18), (23, "age_18_26", age.between(18, 26)),
+        (24, "age_27_45", age.between(27, 45)), (25, "age_46_plus", age >= 46), (26, "region_northeast", region == "Northeast"),
+        (27, "region_midwest", region == "Midwest"), (28, "region_south", region == "South"), (29, "region_west", region == "West"))]
 
 
 def demographic_coverage(profile: DataFrame) -> DataFrame:
     """seq 20-29: members by sex, attained-age band and region; empty categories give 0."""
-    age, sex, reg = F.col("attained_age"), F.col("sex"), F.col("region")
-    counts = profile.agg(
-        F.count_if(sex == "F").alias("c20"), F.count_if(sex == "M").alias("c21"),
-        F.count_if(age < 18).alias("c22"), F.count_if(age.between(18, 26)).alias("c23"),
-        F.count_if(age.between(27, 45)).alias("c24"), F.count_if(age >= 46).alias("c25"),
-        F.count_if(reg == "Northeast").alias("c26"), F.count_if(reg == "Midwest").alias("c27"),
-        F.count_if(reg == "South").alias("c28"), F.count_if(reg == "West").alias("c29"))
-    return _rows(counts, "demographic_coverage", [
-        (20, "sex_female", "c20"), (21, "sex_male", "c21"), (22, "age_lt_18", "c22"), (23, "age_18_26", "c23"),
-        (24, "age_27_45", "c24"), (25, "age_46_plus", "c25"), (26, "region_northeast", "c26"),
-        (27, "region_midwest", "c27"), (28, "region_south", "c28"), (29, "region_west", "c29")])
+    return _report(profile, _demographic_metrics())
 
 
-def feasibility_funnel(profile: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """seq 30-35: all, female, adult, >= 365 summed days, then split by vaccine evidence."""
+def _funnel_metrics(study: Study, everyone: Column) -> list[Metric]:
     f = F.col("sex") == F.lit(study.sex)
     a = f & (F.col("attained_age") >= study.min_age)
     e = a & (F.col("days_covered") >= study.baseline_days)
     v = F.col("in_registry") | F.col("in_claims")
-    counts = profile.agg(
-        F.count(F.lit(1)).alias("c30"), F.count_if(f).alias("c31"), F.count_if(a).alias("c32"),
-        F.count_if(e).alias("c33"), F.count_if(e & v).alias("c34"), F.count_if(e & ~v).alias("c35"))
-    return _rows(counts, "cohort_attrition", [
-        (30, "step0_all_members", "c30"), (31, "step1_female", "c31"), (32, "step2_female_adult", "c32"),
-        (33, "step3_continuous_enroll_365d", "c33"), (34, "step4_eligible_vaccinated", "c34"),
-        (35, "step4_eligible_unvaccinated", "c35")])
+    return [(seq, "cohort_attrition", name, n) for seq, name, n in (
+        (30, "step0_all_members", everyone), (31, "step1_female", F.count_if(f)), (32, "step2_female_adult", F.count_if(a)),
+        (33, "step3_continuous_enroll_365d", F.count_if(e)), (34, "step4_eligible_vaccinated", F.count_if(e & v)),
+        (35, "step4_eligible_unvaccinated", F.count_if(e & ~v)))]
+
+
+def feasibility_funnel(profile: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """seq 30-35: all, female, adult, >= 365 summed days, then split by vaccine evidence."""
+    return _report(profile, _funnel_metrics(study, F.count(F.lit(1))))
 
 
 def feasibility_report(tables, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The 26 feasibility rows ordered by seq with percent of all members (1 decimal)."""
-    profile = member_profile(tables, study)
-    parts = (source_coverage(tables).unionByName(source_overlap(tables, study))
-             .unionByName(demographic_coverage(profile)).unionByName(feasibility_funnel(profile, study)))
+    """The 26 feasibility rows ordered by seq with percent of all members (1 decimal); reads each table once."""
+    people = _people(tables, member_sources(tables, study), study.as_of_year, "full")
+    rows = _report(people, _coverage_metrics() + _overlap_metrics() + _demographic_metrics() + _funnel_metrics(study, F.count_if("known")))
     total = F.max(F.when(F.col("seq") == 1, F.col("n_members"))).over(Window.partitionBy())
-    return (parts.withColumn("pct_of_total", pct(F.col("n_members"), total, 1))
-            .orderBy("seq"))
+    return rows.withColumn("pct_of_total", pct(F.col("n_members"), total, 1)).orderBy("seq")
 
 
 def approx_source_coverage(tables, rsd: float = 0.01) -> DataFrame:

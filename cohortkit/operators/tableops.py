@@ -125,7 +125,11 @@ def score_detector(detected: DataFrame, truth: DataFrame, key: str) -> DataFrame
 
 
 def table_diff(left: DataFrame, right: DataFrame, left_label: str = "left", right_label: str = "right") -> DataFrame:
-    """Rows of ``left`` not matched in ``right`` and vice versa, as multisets."""
-    a = left.exceptAll(right).select(F.lit(left_label).alias("side"), "*")
-    b = right.exceptAll(left).select(F.lit(right_label).alias("side"), "*")
-    return a.unionByName(b)
+    """Rows of ``left`` not matched in ``right`` and vice versa, as multisets.
+
+    Equal rows of both sides cancel in one aggregation, so each side is computed once.
+    """
+    both = left.withColumn("_sign", F.lit(1)).union(right.withColumn("_sign", F.lit(-1)))
+    spare = both.groupBy(*left.columns).agg(F.sum("_sign").alias("_n")).where("_n <> 0")
+    side = F.when(F.col("_n") > 0, left_label).otherwise(right_label).alias("side")
+    return spare.select(side, *left.columns, F.explode(F.sequence(F.lit(1).cast("bigint"), F.abs("_n"))).alias("_copy")).drop("_copy")
