@@ -1,9 +1,8 @@
 """Similarity join of documents on the Jaccard similarity of their word shingles.
 
-Documents are partitioned into groups of similar ones; minimum hashes choose the
-groups that a document is compared with. Where it meets the members of a group, the
-union of their shingles is built. A document can only be similar to a member if it shares
-enough shingles with the union; if it doesn't, it is compared with none of them.
+Documents are partitioned into groups of similar ones, and the union of each group's
+shingles is stored. A document can only be similar to a member of a group if it shares enough
+shingles with the union; the members' own shingles are read only where a document does.
 
 1. Documents with equal shingle sets are represented by one of them.
 2. Banded minimum hashes say which representatives may be similar; a pair at the
@@ -11,10 +10,11 @@ enough shingles with the union; if it doesn't, it is compared with none of them.
 3. Each representative joins the group of the neighbour that shares most bands
    with others, and is compared with that leader.
 4. Documents that may be similar to members of a group, but aren't linked to it
-   through its leader, are compared with the group's parts under the bound.
+   through its leader, are held against the group's union, and those within the bound
+   are compared with its members.
 5. The links found give the connected components.
 
-Groups are split into parts of bounded size, so no task holds a whole group.
+Groups are split into parts of bounded size, each with a union of its own, so no task holds a whole group.
 """
 
 from __future__ import annotations
@@ -32,7 +32,9 @@ from cohortkit.llm.shingles import shingle_sets
 from cohortkit.llm.storage import WorkTables, bound_batches, stored
 
 BANDS, BAND_ROWS = 40, 4
-PART_SIZE = 256
+#: Most documents in a part of a group, and most shingles (8 bytes each) on average.
+PART_SIZE, PART_SHINGLES = 256, 1 << 21
+PART = ["grp", "m_part", "q_part"]
 _RNG = np.random.default_rng(11)
 _SEEDS = _RNG.integers(0, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64)
 _FACTORS = _RNG.integers(0, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -75,6 +77,29 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["id", "tokens"])
 
 
+def _union(rows: pd.DataFrame) -> pd.DataFrame:
+    """The distinct shingles of a part's members."""
+    tokens = np.unique(np.concatenate([np.frombuffer(t, np.uint64) for t in rows["tokens"]]))
+    return rows[["grp", "m_part"]].head(1).assign(shingles=[tokens.tobytes()])
+
+
+def _within_bound(percent: int):
+    """The queries that share enough shingles with a part's union to be similar to one of its members."""
+
+    def check(queries: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or part.empty:
+            return queries[[*PART, "id"]].head(0)
+        union = np.frombuffer(part["shingles"].iloc[0], np.uint64)
+        near = []
+        for tokens in queries["tokens"]:
+            own = np.frombuffer(tokens, np.uint64)
+            at = np.minimum(np.searchsorted(union, own), len(union) - 1)
+            near.append(100 * np.count_nonzero(union[at] == own) >= percent * len(own))
+        return queries.loc[near, [*PART, "id"]]
+
+    return check
+
+
 def _open_parts(percent: int):
     """Compare the queries of a part with its members; gives links that connect all similar ones."""
 
@@ -103,8 +128,6 @@ def _open_parts(percent: int):
                 at = np.searchsorted(union, sets[q])
                 at = at[at < len(union)] if len(at) and at[-1] == len(union) else at
                 at = at[union[at] == sets[q][:len(at)]]
-                if 100 * len(at) < percent * len(sets[q]):
-                    continue  # no member can be similar enough
                 spans = ends[at] - first[at]
                 where = np.repeat(first[at] - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())
                 shared = np.bincount(holder[where], minlength=len(own))
@@ -118,19 +141,37 @@ def _open_parts(percent: int):
     return compare
 
 
-def _compare(members: DataFrame, queries: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """Links between the members (grp, id) of each group and its queries (grp, id)."""
-    sizes = members.groupBy("grp").agg(F.count(F.lit(1)).alias("m")).join(
-        queries.groupBy("grp").agg(F.count(F.lit(1)).alias("q")), "grp")
-    parts = sizes.select("grp", F.ceil(F.col("m") / PART_SIZE).alias("m_parts"), F.ceil(F.col("q") / PART_SIZE).alias("q_parts"))
+def _parts(rows: DataFrame, name: str) -> DataFrame:
+    """Into how many parts the rows (grp, id, n_shingles) of each group are split."""
+    return rows.groupBy("grp").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / PART_SIZE), F.ceil(F.sum("n_shingles") / PART_SHINGLES)).alias(name))
+
+
+def _placed(members: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members and queries of each group, so that each part of the members meets each part of the queries."""
+    parts = _parts(members, "m_parts").join(_parts(queries, "q_parts"), "grp")
     split = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
     spread = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
-    placed = (members.join(parts, "grp").withColumn("m_part", split("m_parts")).withColumn("q_part", spread("q_parts"))
-              .select("grp", "m_part", "q_part", "id", F.lit(0).alias("is_query"))
-              .unionByName(queries.join(parts, "grp").withColumn("q_part", split("q_parts")).withColumn("m_part", spread("m_parts"))
-                           .select("grp", "m_part", "q_part", "id", F.lit(1).alias("is_query"))))
+    return (members.join(parts, "grp").withColumn("m_part", split("m_parts")).withColumn("q_part", spread("q_parts")).select(*PART, "id"),
+            queries.join(parts, "grp").withColumn("q_part", split("q_parts")).withColumn("m_part", spread("m_parts")).select(*PART, "id"))
+
+
+def _qualifying(members: DataFrame, queries: DataFrame, tokens: DataFrame, percent: int, work: WorkTables) -> DataFrame:
+    """The placed queries that may be similar to a member of their part, by the part's stored union."""
+    kind = members.schema["id"].dataType.simpleString()
+    unions = work.stored(members.where("q_part = 0").join(tokens, "id").groupBy("grp", "m_part")
+                         .applyInPandas(_union, f"grp {kind}, m_part long, shingles binary"), "unions")
+    # Both sides come from the same rows, so one gets names of its own.
+    asked = queries.select(*PART).distinct().join(unions, ["grp", "m_part"]).toDF("of_grp", "of_m_part", "of_q_part", "shingles")
+    return work.stored(queries.join(tokens, "id").groupBy(*PART).cogroup(asked.groupBy("of_grp", "of_m_part", "of_q_part"))
+                       .applyInPandas(_within_bound(percent), f"grp {kind}, m_part long, q_part long, id {kind}"), "qualifying")
+
+
+def _compare(members: DataFrame, queries: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """Links between the placed members and queries of each part."""
     kind = members.schema["id"].dataType.simpleString()
-    return placed.join(tokens, "id").groupBy("grp", "m_part", "q_part").applyInPandas(_open_parts(percent), f"a {kind}, b {kind}")
+    both = members.withColumn("is_query", F.lit(0)).unionByName(queries.withColumn("is_query", F.lit(1)))
+    return both.join(tokens, "id").groupBy(*PART).applyInPandas(_open_parts(percent), f"a {kind}, b {kind}")
 
 
 def _link(docs: DataFrame, percent: int, doc_id: str, text: str, work: WorkTables) -> DataFrame:
@@ -138,28 +179,31 @@ def _link(docs: DataFrame, percent: int, doc_id: str, text: str, work: WorkTable
     kind = given.schema["_id"].dataType.simpleString()
     profiles = work.stored(given.mapInArrow(_profiles, f"id {kind}, n_shingles long, digest binary, bands array<long>"), "profiles")
     classes = profiles.where("digest is not null and id is not null")
-    leads = classes.groupBy("digest").agg(F.min("id").alias("lead"), F.any_value("bands").alias("bands"))
+    leads = classes.groupBy("digest").agg(F.min("id").alias("lead"), F.any_value("bands").alias("bands"),
+                                            F.any_value("n_shingles").alias("n_shingles"))
 
-    keys = leads.select(F.col("lead").alias("id"), F.explode("bands").alias("band"))
+    keys = leads.select(F.col("lead").alias("id"), "n_shingles", F.explode("bands").alias("band"))
     common = keys.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     near = work.stored(keys.join(common, "band"), "near")
     rank = near.groupBy("id").agg(F.struct(F.sum("n").alias("n"), F.min(F.xxhash64("id")).alias("tie"), F.col("id")).alias("rank"))
     heads = near.join(rank, "id").groupBy("band").agg(F.max("rank").alias("head"))
-    groups = work.stored(near.join(heads, "band").groupBy("id").agg(F.max("head")["id"].alias("grp")), "groups")
+    groups = work.stored(near.join(heads, "band").groupBy("id", "n_shingles").agg(F.max("head")["id"].alias("grp")), "groups")
     tokens = work.stored(given.join(groups.select(F.col("id").alias("_id")), "_id", "left_semi")
                     .select(F.col("_id").alias("id"), "_text").mapInArrow(_tokens, f"id {kind}, tokens binary"), "tokens")
 
     leaders = groups.select(F.col("grp").alias("id"), "grp").distinct()
-    stars = work.stored(_compare(groups.where("id <> grp"), leaders, tokens, percent), "stars")
+    stars = work.stored(_compare(*_placed(groups.where("id <> grp"), leaders.withColumn("n_shingles", F.lit(0))), tokens, percent), "stars")
     linked = stars.select(F.col("b").alias("id"), F.col("a").alias("grp")).unionByName(leaders).distinct()
 
     sizes = groups.groupBy("grp").agg(F.count(F.lit(1)).alias("size"))
     homes = near.select("band", "id").join(groups, "id").join(sizes, "grp").select(
-        "band", "id", F.struct("size", "grp").alias("home"))
+        "band", "id", "n_shingles", F.struct("size", "grp").alias("home"))
     others = (homes.join(homes.select("band", F.col("home").alias("other")).distinct(), "band")
-              .where("other > home").select(F.col("other.grp").alias("grp"), "id").distinct())
-    loose = groups.join(linked, ["grp", "id"], "left_anti").select("grp", "id")
-    rest = _compare(groups, others.unionByName(loose).distinct(), tokens, percent)
+              .where("other > home").select(F.col("other.grp").alias("grp"), "id", "n_shingles").distinct())
+    loose = groups.join(linked, ["grp", "id"], "left_anti").select("grp", "id", "n_shingles")
+    members, queries = _placed(groups, work.stored(others.unionByName(loose).distinct(), "queries"))
+    near_union = _qualifying(members, queries, tokens, percent, work)
+    rest = _compare(members.join(near_union, PART, "left_semi"), near_union, tokens, percent)
 
     found = components(stars.unionByName(rest), work)
     joined = (leads.select("digest", "lead").join(found.withColumnRenamed("node", "lead"), "lead", "left")

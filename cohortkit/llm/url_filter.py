@@ -2,7 +2,7 @@
 
 The list is checked in two steps. A blocked Bloom filter, one 64-bit word per
 block, lets through all listed addresses and a few others; only these are joined
-with the list itself.
+with the list itself. The filter is sent to every executor, so other pages are never moved, unless the list is very long.
 """
 
 from __future__ import annotations
@@ -12,8 +12,12 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.llm.storage import stored
+
 KEYS_PER_BLOCK = 6
 BITS_PER_KEY = 5
+#: Filters of up to so many blocks (16 bytes each) are sent to every executor; pages meet larger ones by shuffling.
+BROADCAST_BLOCKS = 1_000_000
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -39,7 +43,7 @@ def canonical_url(url: Column) -> Column:
     return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), "/+$", ""), F.lit("?"), F.array_join(kept, "&")))
 
 
-def _block(key: str, blocks: int) -> Column:
+def _block(key: str | Column, blocks: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(1), key), F.lit(blocks))
 
 
@@ -63,9 +67,11 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], listed: Data
     column), else allowed. Returns the page's id, ``host``, ``path``, ``rule`` (host and path of the
     deciding rule, or null) and ``verdict``. An address that is null or has no ``://`` is allowed.
     """
-    blocked = listed.select(canonical_url(listed[0]).alias("_key")).where("_key is not null").distinct()
+    blocked = stored(listed.select(canonical_url(listed[0]).alias("_key")).where("_key is not null").distinct(), "listed")
     blocks = blocked.count() // KEYS_PER_BLOCK + 1
     bloom = blocked.groupBy(_block("_key", blocks).alias("_block")).agg(F.bit_or(_bits("_key")).alias("_word"))
+    if blocks <= BROADCAST_BLOCKS:
+        bloom = F.broadcast(bloom)
 
     named = pages.select(F.col(page_id), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"),
                          canonical_url(F.col(url)).alias("_key"))
@@ -75,10 +81,12 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], listed: Data
         rule, verdict = F.when(fits, host + path).otherwise(rule), F.when(fits, action).otherwise(verdict)
     judged = named.withColumn("rule", rule).withColumn("verdict", verdict)
 
-    open_ = judged.where("verdict is null").withColumn("_block", _block("_key", blocks)).join(bloom, "_block", "left")
-    possible = F.coalesce(F.col("_key").isNotNull() & (_bits("_key").bitwiseAND(F.col("_word")) == _bits("_key")), F.lit(False))
-    exact = open_.where(possible).join(blocked.withColumn("_listed", F.lit(True)), "_key", "left")
+    # Pages without an address are spread by their ids.
+    spread = F.coalesce("_key", F.col(page_id).cast("string"))
+    listed_bits = F.col("_word").bitwiseAND(_bits("_key")) == _bits("_key")
+    checked = judged.withColumn("_block", _block(spread, blocks)).join(bloom, "_block", "left").withColumn(
+        "_possible", F.coalesce(F.col("verdict").isNull() & F.col("_key").isNotNull() & listed_bits, F.lit(False)))
+    exact = checked.where("_possible").join(blocked.withColumn("_listed", F.lit(True)), "_key", "left")
     columns = [page_id, "host", "path", "rule"]
-    return (judged.where("verdict is not null").select(*columns, "verdict")
-            .unionByName(open_.where(~possible).select(*columns, F.lit("allow").alias("verdict")))
+    return (checked.where("not _possible").select(*columns, F.coalesce("verdict", F.lit("allow")).alias("verdict"))
             .unionByName(exact.select(*columns, F.when(F.col("_listed"), "block").otherwise("allow").alias("verdict"))))
