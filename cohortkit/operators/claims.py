@@ -27,13 +27,11 @@ def top_providers(claims: DataFrame, providers: DataFrame, k: int = 20) -> DataF
     """
     counts = claims.rollup("provider_id").agg(F.count(F.lit(1)).alias("n_lines"),
                                               F.grouping("provider_id").alias("g"))
-    top = (counts.where((F.col("g") == 0) & F.col("provider_id").isNotNull())
-           .orderBy(F.col("n_lines").desc(), F.col("provider_id").asc()).limit(k))
-    total = counts.where(F.col("g") == 1).select(F.col("n_lines").alias("total"))
-    both = top.unionByName(total, allowMissingColumns=True)
-    w_all = Window.partitionBy()
-    ranked = both.select(
-        "provider_id", "n_lines", F.max("total").over(w_all).alias("total")).where(F.col("provider_id").isNotNull())
+    # The total row sorts first, so one top-k gives it and the providers.
+    top = (counts.where((F.col("g") == 1) | F.col("provider_id").isNotNull())
+           .orderBy(F.col("g").desc(), F.col("n_lines").desc(), F.col("provider_id").asc()).limit(k + 1))
+    ranked = top.select("provider_id", "n_lines", F.max(F.when(F.col("g") == 1, F.col("n_lines"))).over(Window.partitionBy()).alias("total"),
+                        "g").where("g = 0")
     ranked = ranked.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("n_lines").desc(), F.col("provider_id").asc())).cast("int"))
     spec = providers.select("provider_id", "specialty").dropDuplicates(["provider_id"])
@@ -52,12 +50,20 @@ def exact_quantiles(values: DataFrame, group: str, value: str, qs: dict[str, flo
     rows there are.
     """
     hist = values.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("cnt"))
+    return histogram_quantiles(hist, group, value, qs)
+
+
+def histogram_quantiles(hist: DataFrame, group: str, value: str, qs: dict[str, float]) -> DataFrame:
+    """The quantiles of ``exact_quantiles`` from the number of rows, ``cnt``, of each group and value.
+
+    Null values count in ``n_rows`` alone, not in ``n``.
+    """
+    known = F.when(F.col(value).isNotNull(), F.col("cnt")).otherwise(0)
     w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.select(group, value, F.sum("cnt").over(w).alias("cum"),
-                      F.sum("cnt").over(Window.partitionBy(group)).alias("n"))
+    cum = hist.select(group, value, "cnt", F.sum(known).over(w).alias("cum"), F.sum(known).over(Window.partitionBy(group)).alias("n"))
     aggs = [F.min(F.when(F.col("cum") >= F.lit(q) * F.col("n"), F.col(value))).cast("double").alias(name)
             for name, q in qs.items()]
-    return cum.groupBy(group).agg(F.max("n").cast("bigint").alias("n"), *aggs)
+    return cum.groupBy(group).agg(F.max("n").cast("bigint").alias("n"), F.sum("cnt").cast("bigint").alias("n_rows"), *aggs)
 
 
 def load_delays(tables) -> DataFrame:
@@ -76,9 +82,7 @@ def load_delay_quantiles(tables) -> DataFrame:
     """
     d = load_delays(tables)
     feeds = d.sparkSession.range(1).select(
-        F.explode(F.array(*map(F.lit, ("medical_claims", "pharmacy_claims", "vaccine_registry")))).alias("table_name"))
-    n = (feeds.join(d.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows")), "table_name", "left")
-         .fillna(0, ["n_rows"]))
-    q = exact_quantiles(d, "table_name", "delay", {"p50_delay": 0.5, "p90_delay": 0.9, "p99_delay": 0.99})
-    return n.join(q.drop("n"), "table_name", "left").select(
-        "table_name", "n_rows", "p50_delay", "p90_delay", "p99_delay")
+        F.explode(F.array(*map(F.lit, ("medical_claims", "pharmacy_claims", "vaccine_registry")))).alias("table_name"),
+        F.lit(None).cast("int").alias("delay"), F.lit(0).cast("bigint").alias("cnt"))
+    hist = d.groupBy("table_name", "delay").agg(F.count(F.lit(1)).alias("cnt")).unionByName(feeds)
+    return histogram_quantiles(hist, "table_name", "delay", {"p50_delay": 0.5, "p90_delay": 0.9, "p99_delay": 0.99}).drop("n")

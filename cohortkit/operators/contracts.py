@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS
@@ -89,6 +89,12 @@ def check_value_rules(tables) -> DataFrame:
     return _union(parts)
 
 
+def row_rule_counts(table: str) -> list[Column]:
+    """Counts of NULLs per required column and of rows that break each value rule, to be taken while ``table`` is written."""
+    return ([F.count_if(F.col(c).isNull()).alias(f"null {c}") for c in REQUIRED_COLUMNS[table]]
+            + [F.count_if(~F.expr(test)).alias(f"rule {name}") for t, name, test in VALUE_RULES if t == table])
+
+
 def annotate_violations(tables, table: str) -> DataFrame:
     """The table with ``broken_rules``: names of the row-level rules each row breaks.
 

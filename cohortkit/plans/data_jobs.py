@@ -3,8 +3,9 @@ current claim versions and feed profiling, and the full study run."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortkit.operators import claims as CL
 from cohortkit.operators import contracts as V
@@ -12,9 +13,8 @@ from cohortkit.operators import feasibility as FE
 from cohortkit.operators import quality as Q
 from cohortkit.plans.analysis_jobs import run_survival_analysis
 from cohortkit.plans.cohort_jobs import build_cohort
-from cohortkit.sources.io import (cache, output_path, preview, read_csv, table_counts, write_csv,
-                                  write_table)
-from cohortkit.sources.schemas import SCHEMAS, TABLE_NAMES
+from cohortkit.sources.io import output_path, preview, read_csv, table_counts, write_csv, write_table
+from cohortkit.sources.schemas import REQUIRED_COLUMNS, SCHEMAS, TABLE_NAMES
 from cohortkit.sources.tables import Tables, load_tables
 from cohortkit.study import DEFAULT_STUDY, Study
 
@@ -60,17 +60,23 @@ def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.check_value_rules(load_tables(spark, data_dir))
 
 
-def write_clean_tables(t: Tables, root: str) -> tuple[dict[str, DataFrame], list[tuple]]:
-    """Write the clean and the quarantined rows of every table; returns the clean tables and each table's row counts."""
-    tables, counts = {}, []
+def write_clean_tables(t: Tables, root: str) -> tuple[dict[str, DataFrame], dict[str, dict[str, int]]]:
+    """Write every table once, its rows split into the folders ``state=clean`` and ``state=quarantined``.
+
+    Quarantined rows also hold ``table_name`` and ``broken_rules``, which are null in clean rows. Returns the
+    clean tables, with their own columns only, and per table what was counted during the write: ``n_rows``,
+    ``n_quarantined`` and the counts of ``row_rule_counts``.
+    """
+    tables, counts = {}, {}
     for name in TABLE_NAMES:
-        annotated = cache(V.annotate_violations(t, name))
-        ok = F.size("broken_rules") == 0
-        tables[name] = write_table(annotated.where(ok).drop("broken_rules"), f"{root}/clean/{name}")
-        bad = write_table(annotated.where(~ok).select(F.lit(name).alias("table_name"), "*"), f"{root}/quarantine/{name}")
-        annotated.unpersist()
-        n_clean, n_bad = tables[name].count(), bad.count()
-        counts.append((name, n_clean + n_bad, n_clean, n_bad))
+        bad, seen, path = F.size("broken_rules") > 0, Observation(), f"{root}/{name}"
+        (V.annotate_violations(t, name)
+         .observe(seen, F.count(F.lit(1)).alias("n_rows"), F.count_if(bad).alias("n_quarantined"), *V.row_rule_counts(name))
+         .select(*t[name].columns, F.when(bad, F.lit(name)).alias("table_name"), F.when(bad, F.col("broken_rules")).alias("broken_rules"),
+                 F.when(bad, "quarantined").otherwise("clean").alias("state"))
+         .write.mode("overwrite").partitionBy("state").parquet(path))
+        written = t.spark.read.schema(T.StructType([*t[name].schema, T.StructField("state", T.StringType())])).parquet(path)
+        tables[name], counts[name] = written.where("state = 'clean'").drop("state"), seen.get
     return tables, counts
 
 
@@ -79,12 +85,16 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str, out_dir: str | N
     write both and the rule report, and return row counts per table."""
     t = load_tables(spark, data_dir)
     root = output_path(spark, "validation", out_dir)
-    _, counts = write_clean_tables(t, root)
-    write_table(V.check_not_null(t), f"{root}/report/not_null")
+    _, counts = write_clean_tables(t, f"{root}/tables")
+    nulls = [(name, c, counts[name][f"null {c}"]) for name, columns in REQUIRED_COLUMNS.items() for c in columns]
+    values = [(name, rule, counts[name][f"rule {rule}"]) for name, rule, _ in V.VALUE_RULES]
+    write_table(spark.createDataFrame(nulls, "table_name string, column_name string, n_null bigint"), f"{root}/report/not_null")
+    write_table(spark.createDataFrame(values, "table_name string, rule_name string, n_violations bigint"), f"{root}/report/value_rules")
     write_table(V.check_primary_keys(t), f"{root}/report/primary_keys")
     write_table(V.check_foreign_keys(t), f"{root}/report/foreign_keys")
-    write_table(V.check_value_rules(t), f"{root}/report/value_rules")
-    return spark.createDataFrame(counts, "table_name string, n_rows bigint, n_clean bigint, n_quarantined bigint")
+    return spark.createDataFrame(
+        [(name, n["n_rows"], n["n_rows"] - n["n_quarantined"], n["n_quarantined"]) for name, n in counts.items()],
+        "table_name string, n_rows bigint, n_clean bigint, n_quarantined bigint")
 
 
 def current_medical_claims(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,11 +119,6 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return write_table(df, path)
 
 
-def cache(df: DataFrame) -> DataFrame:
-    """Keep a small, repeatedly read intermediate in memory, spilling to disk."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast-hint ``df`` only if it has at most ``max_rows`` rows.
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cohortkit.operators import contracts as V
 from cohortkit.operators import survival as SV
 from cohortkit.plans import analysis_jobs as A
 from cohortkit.plans import cohort_jobs as C
 from cohortkit.plans import data_jobs as D
 from cohortkit.plans import feasibility_jobs as FJ
 from cohortkit.plans.study import StudyRun
+from cohortkit.sources.schemas import TABLE_NAMES
 from cohortkit.sources.tables import load_tables
 
 
@@ -68,8 +70,29 @@ def test_quarantine_counts_add_up(spark, odd, scratch):
     assert len(rows) == 8
     for r in rows:
         assert r.n_clean + r.n_quarantined == r.n_rows
-    q = spark.read.parquet(f"{scratch}/vq/validation/quarantine/member_demographics")
-    assert q.where(F.size("broken_rules") == 0).count() == 0
+    t, root = load_tables(spark, odd), f"{scratch}/vq/validation"
+    q = spark.read.parquet(f"{root}/tables/member_demographics").where("state = 'quarantined'")
+    assert q.count() > 0 and q.where((F.size("broken_rules") == 0) | F.col("broken_rules").isNull() | F.col("table_name").isNull()).count() == 0
+    same = lambda a, b: sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert same(spark.read.parquet(f"{root}/report/not_null"), V.check_not_null(t))
+    assert same(spark.read.parquet(f"{root}/report/value_rules"), V.check_value_rules(t))
+    assert {r.table_name: r.n_rows for r in rows} == {name: t[name].count() for name in TABLE_NAMES}
+
+
+def test_clean_tables_keep_their_rows_and_columns(spark, odd, scratch):
+    t = load_tables(spark, odd)
+    t = t.replace(mortality=t.mortality.limit(0))
+    clean, counts = D.write_clean_tables(t, f"{scratch}/clean")
+    assert counts["mortality"]["n_rows"] == 0 and clean["mortality"].count() == 0
+    for name, df in clean.items():
+        want = V.annotate_violations(t, name).where(F.size("broken_rules") == 0).drop("broken_rules")
+        assert df.columns == t[name].columns and df.exceptAll(want).isEmpty() and want.exceptAll(df).isEmpty()
+
+
+def test_profiles_read_each_feed_once(spark, odd):
+    for job, feeds in ((D.top_providers_by_claim_lines, 2), (D.approx_load_delay_quantiles, 3)):
+        plan = job(spark, odd)._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("FileScan parquet") == feeds
 
 
 def test_approximate_coverage_within_tolerance(spark, odd):
