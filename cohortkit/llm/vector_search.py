@@ -1,6 +1,6 @@
 """Nearest vectors by inner product, with one-bit codes and error bounds.
 
-Every vector is rotated at random and kept as the signs of its components, one bit each, with two numbers
+Every vector is rotated at random in a space of more dimensions and kept as the signs of its components, one bit each, with two numbers
 that correct the estimate: its length over how well the signs stand for its direction, and the
 largest error to expect. A query estimates its inner product with a vector from the signs alone. Only a vector whose
 estimate, with the error added, reaches the query's k-th best so far is opened, and its exact inner product taken.
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.storage import stored
 
-#: Rows of a block, the estimates held at once, and the vectors opened at once.
-BLOCK, ESTIMATES, OPENED = 65_536, 2_000_000, 50_000
+#: Rows of a block, the queries that go through it together, the estimates held at once, and the vectors opened at once.
+BLOCK, QUERIES, ESTIMATES, OPENED = 65_536, 512, 2_000_000, 50_000
+#: Signs kept for each component: four times the signs halve the errors of the estimates, so fewer vectors are opened.
+SIGNS = 4
 #: Standard errors by which an estimate may be off before a near vector is missed.
 ERRORS = 2.5
 MOST_TASKS = 20_000
@@ -30,8 +32,8 @@ MOST_TASKS = 20_000
 
 @lru_cache(maxsize=8)
 def _rotation(size: int) -> np.ndarray:
-    """Turns vectors of ``size`` components into as many signs, rounded up to whole 64-bit words."""
-    bits = -(-size // 64) * 64
+    """Turns vectors of ``size`` components into ``SIGNS`` times as many, rounded up to whole 64-bit words."""
+    bits = -(-SIGNS * size // 64) * 64
     return np.linalg.qr(np.random.default_rng(size).normal(size=(bits, bits)))[0][:size]
 
 
@@ -82,38 +84,56 @@ def _best(k: int, asked: np.ndarray, score: np.ndarray, found: np.ndarray) -> tu
     return asked[top], score[order][top], found[order][top], rank[top]
 
 
+def _search_some(k: int, ids: np.ndarray, vectors: np.ndarray, codes: np.ndarray, scale: np.ndarray, error: np.ndarray,
+                 asked_ids: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k best of the vectors (in order of ``ids``) for each of a few queries: the queries' ids, the scores and the vectors' ids."""
+    length = np.linalg.norm(queries, axis=1)
+    turned = (queries / length[:, None] @ _rotation(queries.shape[1])).astype(np.float32).T
+    itself = np.searchsorted(ids, asked_ids)
+    asked, score, found = np.zeros(0, np.int64), np.zeros(0), ids[:0]
+    # What an estimate must reach, and what an exact score must reach once k are known.
+    limit, least = np.full(len(queries), np.finfo(np.float32).min, np.float32), np.full(len(queries), -np.inf)
+    step = max(ESTIMATES // len(queries), k + 1)
+    for start in range(0, len(ids), step):
+        at = slice(start, start + step)
+        signs = np.unpackbits(codes[at], axis=1).astype(np.float32) * 2 - 1
+        estimate = signs @ turned
+        estimate *= scale[at]
+        here = np.flatnonzero((itself >= start) & (itself < min(start + step, len(ids))))
+        here = here[ids[itself[here]] == asked_ids[here]]
+        estimate[itself[here] - start, here] = -np.inf
+        if start == 0 and len(estimate) > k:
+            limit = np.maximum(limit, np.partition(estimate - error[at], len(estimate) - k, axis=0)[len(estimate) - k])
+        estimate += error[at]
+        v, q = np.nonzero(estimate >= limit)
+        for i in range(0, len(v), OPENED):
+            a, b = v[i:i + OPENED] + start, q[i:i + OPENED]
+            exact = np.einsum("ij,ij->i", vectors[a].astype(float), queries[b])
+            near = exact >= least[b]
+            if near.any():
+                asked, score, found, rank = _best(k, np.append(asked, b[near]), np.append(score, exact[near]), np.append(found, ids[a[near]]))
+                last = rank == k - 1
+                least[asked[last]] = score[last]
+        # A little lower, as the estimates are in single precision.
+        limit = np.maximum(limit, (least / length - 1e-5 * np.abs(least / length)).clip(np.finfo(np.float32).min).astype(np.float32))
+    return asked_ids[asked], score, found
+
+
 def _search_block(k: int):
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         is_query, ids = rows["is_query"].to_numpy(), rows["id"].to_numpy()
         own, ask = np.flatnonzero(~is_query), np.flatnonzero(is_query)
-        asked, score, found = np.zeros(0, np.int64), np.zeros(0), ids[:0]
+        best = [(ids[:0], np.zeros(0), ids[:0])]
         if len(own) and len(ask):
             own = own[np.argsort(ids[own], kind="stable")]
-            vectors, queries = (np.stack(rows["vector"].to_numpy()[i]) for i in (own, ask))
+            vectors = np.stack(rows["vector"].to_numpy()[own])
             codes = np.frombuffer(b"".join(rows["code"].to_numpy()[own]), np.uint8).reshape(len(own), -1)
-            scale, error = rows["scale"].to_numpy()[own, None], rows["error"].to_numpy()[own, None]
-            length = np.linalg.norm(queries.astype(float), axis=1)
-            turned = (queries / length[:, None] @ _rotation(queries.shape[1])).astype(np.float32).T
-            itself = np.searchsorted(ids[own], ids[ask])
-            limit = np.full(len(ask), -np.inf)
-            step = max(ESTIMATES // len(ask), k + 1)
-            for start in range(0, len(own), step):
-                at = slice(start, start + step)
-                signs = np.unpackbits(codes[at], axis=1).astype(np.float32) * 2 - 1
-                estimate = (signs @ turned) * scale[at]
-                here = np.flatnonzero((itself >= start) & (itself < min(start + step, len(own))))
-                here = here[ids[own[itself[here]]] == ids[ask[here]]]
-                estimate[itself[here] - start, here] = -np.inf
-                if start == 0 and len(estimate) > k:
-                    limit = np.partition(estimate - error[at], len(estimate) - k, axis=0)[len(estimate) - k]
-                v, q = np.nonzero((estimate + error[at] >= limit) & (estimate > -np.inf))
-                for i in range(0, len(v), OPENED):
-                    a, b = v[i:i + OPENED] + start, q[i:i + OPENED]
-                    exact = np.einsum("ij,ij->i", vectors[a].astype(float), queries[b].astype(float))
-                    asked, score, found, rank = _best(k, np.append(asked, b), np.append(score, exact), np.append(found, ids[own[a]]))
-                    last = rank == k - 1
-                    limit[asked[last]] = np.maximum(limit[asked[last]], score[last] / length[asked[last]] * (1 - 1e-12 * np.sign(score[last])))
-        return pd.DataFrame({"query_id": ids[ask[asked]] if len(asked) else ids[:0], "vec_id": found, "score": score})
+            scale, error = (rows[c].to_numpy(np.float32)[own, None] for c in ("scale", "error"))
+            for start in range(0, len(ask), QUERIES):
+                some = ask[start:start + QUERIES]
+                queries = np.stack(rows["vector"].to_numpy()[some]).astype(float)
+                best.append(_search_some(k, ids[own], vectors, codes, scale, error, ids[some], queries))
+        return pd.DataFrame({name: np.concatenate(part) for name, part in zip(("query_id", "score", "vec_id"), zip(*best))})[["query_id", "vec_id", "score"]]
 
     return search
 

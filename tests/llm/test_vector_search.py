@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from cohortkit.llm import vector_search
 from cohortkit.llm.vector_search import index_vectors, nearest_vectors
 
 
@@ -58,3 +61,14 @@ def test_very_common_vector(spark):
     found = _search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), k=5, every=600)
     want = _brute_force(dict(rows), range(0, 3000, 600), 5)
     assert {q: [i for _, i, _ in own] for q, own in found.items()} == {q: [i for _, i in own] for q, own in want.items()}
+
+
+def test_only_vectors_that_may_be_near_are_sorted(monkeypatch):
+    rng = np.random.default_rng(5)
+    ids, vectors = pa.array(range(8000)), pa.array(rng.normal(size=(8000, 64)).tolist(), pa.list_(pa.float32()))
+    rows = pa.Table.from_batches(vector_search._encode([pa.record_batch([ids, vectors], ["id", "vector"])])).to_pandas()
+    ranked, best = [], vector_search._best
+    monkeypatch.setattr(vector_search, "_best", lambda k, asked, *rest: ranked.append(len(asked)) or best(k, asked, *rest))
+    block = pd.concat([rows.assign(is_query=False), rows[::4].assign(is_query=True)], ignore_index=True)
+    assert len(vector_search._search_block(20)(block)) == 2000 * 20
+    assert sum(ranked) < 0.1 * 8000 * 2000
