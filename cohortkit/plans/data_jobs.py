@@ -60,6 +60,10 @@ def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.check_value_rules(load_tables(spark, data_dir))
 
 
+#: Session setting: files of different folders that a task may write at once.
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
+
 def write_clean_tables(t: Tables, root: str) -> tuple[dict[str, DataFrame], dict[str, dict[str, int]]]:
     """Write every table once, its rows split into the folders ``state=clean`` and ``state=quarantined``.
 
@@ -68,18 +72,28 @@ def write_clean_tables(t: Tables, root: str) -> tuple[dict[str, DataFrame], dict
     ``n_quarantined`` and the counts of ``row_rule_counts``.
     """
     tables, counts = {}, {}
-    for name in TABLE_NAMES:
-        bad, seen, path = F.size("broken_rules") > 0, Observation(), f"{root}/{name}"
-        (V.annotate_violations(t, name)
-         .observe(seen, F.count(F.lit(1)).alias("n_rows"), F.count_if(bad).alias("n_quarantined"), *V.row_rule_counts(name))
-         .select(*t[name].columns, F.when(bad, F.lit(name)).alias("table_name"), F.when(bad, F.col("broken_rules")).alias("broken_rules"),
-                 F.when(bad, "quarantined").otherwise("clean").alias("state"))
-         .write.mode("overwrite").partitionBy("state").parquet(path))
-        written = t.spark.read.schema(T.StructType([*t[name].schema, T.StructField("state", T.StringType())])).parquet(path)
-        tables[name], counts[name] = written.where("state = 'clean'").drop("state"), seen.get
+    # Each task writes to both folders at once; by default it would first sort all its rows by folder.
+    writers = t.spark.conf.get(OPEN_WRITERS)
+    t.spark.conf.set(OPEN_WRITERS, "2")
+    try:
+        for name in TABLE_NAMES:
+            tables[name], counts[name] = _write_clean_table(t, name, f"{root}/{name}")
+    finally:
+        t.spark.conf.set(OPEN_WRITERS, writers)
     return tables, counts
 
 
+def _write_clean_table(t: Tables, name: str, path: str) -> tuple[DataFrame, dict[str, int]]:
+    bad, seen = F.size("broken_rules") > 0, Observation()
+    (V.annotate_violations(t, name)
+     .observe(seen, F.count(F.lit(1)).alias("n_rows"), F.count_if(bad).alias("n_quarantined"), *V.row_rule_counts(name))
+     .select(*t[name].columns, F.when(bad, F.lit(name)).alias("table_name"), F.when(bad, F.col("broken_rules")).alias("broken_rules"),
+             F.when(bad, "quarantined").otherwise("clean").alias("state"))
+     .write.mode("overwrite").partitionBy("state").parquet(path))
+    written = t.spark.read.schema(T.StructType([*t[name].schema, T.StructField("state", T.StringType())])).parquet(path)
+    return written.where("state = 'clean'").drop("state"), seen.get
+
+
 def validate_and_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split every table into clean and quarantined rows (with the rules they break),
     write both and the rule report, and return row counts per table."""
