@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import date_lit, pct
+from cohortkit.sources.io import dealt_by
 from cohortkit.study import DEFAULT_STUDY, Study
 
 ATTRITION_CRITERIA: tuple[str, ...] = (
@@ -51,6 +52,7 @@ def merge_spans(spans: DataFrame, key="member_id", start: str = "enroll_start",
         )),
     )
     daily = events.groupBy(*keys, "day").agg(F.sum("opens").alias("opens"), F.sum("closes").alias("closes"))
+    daily = dealt_by(daily, keys, spans.count())
     w = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     balance_after = F.sum(F.col("opens") - F.col("closes")).over(w)
     swept = daily.withColumn("balance_before", balance_after - (F.col("opens") - F.col("closes")))

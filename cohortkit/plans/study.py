@@ -18,7 +18,7 @@ from cohortkit.operators import exposure as X
 from cohortkit.operators import outcomes as O
 from cohortkit.operators import survival as SV
 from cohortkit.operators import cox
-from cohortkit.sources.io import materialize, write_table
+from cohortkit.sources.io import dealt_by, materialize, write_table
 from cohortkit.study import DEFAULT_STUDY, Study
 
 
@@ -33,9 +33,8 @@ class StudyRun:
 
     def variant(self, study: Study) -> StudyRun:
         """The same tables under another study with the same code sets; what doesn't depend on the cohort is computed once."""
-        for stage in ("claim_days", "rollup"):
-            if stage not in self.shared:
-                self.shared[stage] = self.keep(getattr(self, stage))
+        if not self.shared:
+            self.shared = {"claim_days": self.claim_days, "rollup": self.keep(self.rollup)}
         run = StudyRun(self.tables, study)
         run.__dict__.update(self.shared)
         return run
@@ -45,6 +44,10 @@ class StudyRun:
             return df
         return write_table(df, f"{self.stage_dir}/{name}")
 
+    def _shared_stage(self, name: str, df: DataFrame) -> DataFrame:
+        """A stage that several others read; it is stored, or each of them would compute it anew within the same tasks."""
+        return self._stage(name, df) if self.stage_dir else self.keep(df)
+
     def keep(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once for several fits and cut its lineage.
 
@@ -56,7 +59,7 @@ class StudyRun:
     @cached_property
     def claim_days(self) -> DataFrame:
         """Outcome, screening and vaccine claim lines per member and day (one claims scan)."""
-        return self._stage("claim_days", O.study_claim_days(self.tables.medical_claims, self.study))
+        return self._shared_stage("claim_days", O.study_claim_days(self.tables.medical_claims, self.study))
 
     @cached_property
     def first_outcome(self) -> DataFrame:
@@ -78,7 +81,8 @@ class StudyRun:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return self._stage("cohort", C.build_cohort(self.tables, self.study, self.first_outcome, self.entries))
+        members = self._shared_stage("cohort", C.build_cohort(self.tables, self.study, self.first_outcome, self.entries))
+        return dealt_by(members, ["member_id"], members.count())
 
     @cached_property
     def evidence(self) -> DataFrame:

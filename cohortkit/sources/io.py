@@ -119,6 +119,24 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return write_table(df, path)
 
 
+#: Rows of a key's tables that a task takes when it has to hold them sorted for several joins.
+TASK_ROWS = 50_000
+
+
+def dealt_by(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """Deal ``df`` to tasks by ``keys``, one for every ``TASK_ROWS`` of the ``rows`` behind it.
+
+    Joins and windows on the same keys keep these tasks, so what each holds in memory doesn't grow with the
+    tables. Few rows are left to adaptive execution.
+    """
+    tasks = rows // TASK_ROWS
+    spark = df.sparkSession
+    if tasks < spark.sparkContext.defaultParallelism:
+        return df
+    # Spark deals both sides of a join anew if this side has fewer partitions than the session's shuffles.
+    return df.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast-hint ``df`` only if it has at most ``max_rows`` rows.
 
