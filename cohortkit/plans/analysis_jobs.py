@@ -208,8 +208,8 @@ def snapshot_diff_analysis_set(spark: SparkSession, data_dir: str, study: Study
     snap = t.replace(medical_claims=received_before(t.medical_claims, cutoff),
                      pharmacy_claims=received_before(t.pharmacy_claims, cutoff),
                      vaccine_registry=received_before(t.vaccine_registry, cutoff))
-    a = StudyRun(snap, study).analysis_set
-    b = StudyRun(t, study).analysis_set
+    # Stored, so that no task holds the joins of both sets at once.
+    a, b = (run.keep(run.analysis_set) for run in (StudyRun(snap, study), StudyRun(t, study)))
     return table_diff(a, b, "snapshot_only", "full_only")
 
 
