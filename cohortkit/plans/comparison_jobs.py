@@ -6,6 +6,7 @@ Both models are fitted to all runs at once: each Newton step is one job for all
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,16 @@ from cohortkit.sources.tables import load_tables
 from cohortkit.study import DEFAULT_STUDY, Study
 
 
-def estimate_runs(runs: list[StudyRun]) -> list[tuple[int, list[tuple]]]:
-    """Members of each run's analysis set, and its rows of estimates as in ``cox.EFFECT_SCHEMA``."""
+def estimate_runs(runs: Iterable[StudyRun]) -> list[tuple[int, list[tuple]]]:
+    """Members of each run's analysis set, and its rows of estimates as in ``cox.EFFECT_SCHEMA``.
+
+    Give many runs one by one: a run that is still referred to keeps its plans and broadcast tables in the driver's memory.
+    """
     parts = [run.keep(run.intervals).withColumn("run", F.lit(k)) for k, run in enumerate(runs)]
     intervals = reduce(DataFrame.unionByName, parts)
     # Every member has one interval that starts at the index date.
     members = {r["run"]: r["n"] for r in intervals.where("start = 0").groupBy("run").agg(F.count(F.lit(1)).alias("n")).collect()}
-    fits = zip(cox.crude_fits(intervals, len(runs), "run"), cox.adjusted_fits(intervals, len(runs), "run"), strict=True)
+    fits = zip(cox.crude_fits(intervals, len(parts), "run"), cox.adjusted_fits(intervals, len(parts), "run"), strict=True)
     return [(members.get(k, 0), cox.effectiveness_rows([(cox.CRUDE_LABEL, crude), (cox.ADJUSTED_LABEL, adjusted)]))
             for k, (crude, adjusted) in enumerate(fits)]
 
@@ -47,7 +51,7 @@ def cohort_parameter_grid_effectiveness(spark: SparkSession, data_dir: str, stud
     """Effectiveness for every pair of bridged gap and baseline length; writes a CSV."""
     base = StudyRun(load_tables(spark, data_dir), study)
     cells = [(g, b) for g in gaps for b in baselines]
-    found = estimate_runs([base.variant(study.with_(gap_days=g, baseline_days=b)) for g, b in cells])
+    found = estimate_runs(base.variant(study.with_(gap_days=g, baseline_days=b)) for g, b in cells)
     rows = [(*cell, model, n, *rest) for cell, (n, own) in zip(cells, found, strict=True) for model, *rest in own]
     return _report(spark, rows, _with_effects("gap_days int, baseline_days int, model string, n_members bigint"),
                    "cohort_parameter_grid_effectiveness", ["gap_days", "baseline_days", "model"], out_dir)
@@ -64,12 +68,16 @@ def late_load_bias(spark: SparkSession, data_dir: str, study: Study = DEFAULT_ST
     Both runs end the day before the extract date, or with the study if that is earlier.
     """
     tables = load_tables(spark, data_dir)
-    base, runs = StudyRun(tables, study), []
-    for date in dates:
-        own = study.with_(study_end=min(study.study_end, date - dt.timedelta(days=1)))
-        loaded = {t: received_before(tables[t], f"{date} 00:00:00") for t in ("medical_claims", "pharmacy_claims", "vaccine_registry")}
-        runs += [StudyRun(tables.replace(**loaded), own), base.variant(own)]
-    found = [own for _, own in estimate_runs(runs)]
+    base = StudyRun(tables, study)
+
+    def runs() -> Iterator[StudyRun]:
+        for date in dates:
+            own = study.with_(study_end=min(study.study_end, date - dt.timedelta(days=1)))
+            loaded = {t: received_before(tables[t], f"{date} 00:00:00") for t in ("medical_claims", "pharmacy_claims", "vaccine_registry")}
+            yield StudyRun(tables.replace(**loaded), own)
+            yield base.variant(own)
+
+    found = [own for _, own in estimate_runs(runs())]
     rows = []
     for k, date in enumerate(dates):
         for (model, n_part, *part), (_, n_full, *full) in zip(found[2 * k], found[2 * k + 1], strict=True):
