@@ -7,7 +7,7 @@ row per member and calendar day however many lines a member has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.study import DEFAULT_STUDY, Study
@@ -19,6 +19,11 @@ def daily_lines(claims: DataFrame, column: str, codes) -> DataFrame:
             .groupBy("member_id", "claim_date").agg(F.count(F.lit(1)).alias("n_lines")))
 
 
+def has_study_code(study: Study = DEFAULT_STUDY) -> Column:
+    """Whether a claim line has an outcome diagnosis, a screening procedure or a vaccine CPT."""
+    return F.col("dx_code").isin(list(study.outcome_dx)) | F.col("proc_code").isin([*study.screening_proc, *study.vaccine_cpt])
+
+
 def study_claim_days(claims: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """One pass over the claim lines the study needs, reduced to one row per member and day.
 
@@ -32,7 +37,7 @@ def study_claim_days(claims: DataFrame, study: Study = DEFAULT_STUDY) -> DataFra
     dx = F.col("dx_code").isin(list(study.outcome_dx))
     scr = F.col("proc_code").isin(list(study.screening_proc))
     vac = F.col("proc_code").isin(list(study.vaccine_cpt))
-    return (claims.where(dx | scr | vac).groupBy("member_id", "claim_date").agg(
+    return (claims.where(has_study_code(study)).groupBy("member_id", "claim_date").agg(
         F.count_if(dx).alias("n_outcome"), F.count_if(scr).alias("n_screen"),
         F.min(F.when(vac, F.col("proc_code"))).alias("vaccine_cpt")))
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from cohortkit.operators import cox
 from cohortkit.plans.data_jobs import write_clean_tables
-from cohortkit.plans.study import StudyRun, received_before
+from cohortkit.plans.study import StudyRun, with_study_claims
 from cohortkit.sources.io import output_path, write_csv
 from cohortkit.sources.tables import load_tables
 from cohortkit.study import DEFAULT_STUDY, Study
@@ -67,14 +67,12 @@ def late_load_bias(spark: SparkSession, data_dir: str, study: Study = DEFAULT_ST
 
     Both runs end the day before the extract date, or with the study if that is earlier.
     """
-    tables = load_tables(spark, data_dir)
-    base = StudyRun(tables, study)
+    base = StudyRun(with_study_claims(load_tables(spark, data_dir), study), study)
 
     def runs() -> Iterator[StudyRun]:
         for date in dates:
             own = study.with_(study_end=min(study.study_end, date - dt.timedelta(days=1)))
-            loaded = {t: received_before(tables[t], f"{date} 00:00:00") for t in ("medical_claims", "pharmacy_claims", "vaccine_registry")}
-            yield StudyRun(tables.replace(**loaded), own)
+            yield base.snapshot(own, f"{date} 00:00:00")
             yield base.variant(own)
 
     found = [own for _, own in estimate_runs(runs())]

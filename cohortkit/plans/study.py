@@ -19,6 +19,7 @@ from cohortkit.operators import outcomes as O
 from cohortkit.operators import survival as SV
 from cohortkit.operators import cox
 from cohortkit.sources.io import dealt_by, materialize, write_table
+from cohortkit.sources.tables import Tables
 from cohortkit.study import DEFAULT_STUDY, Study
 
 
@@ -30,15 +31,29 @@ class StudyRun:
         self.study = study
         self.stage_dir = stage_dir.rstrip("/") if stage_dir else None
         self.shared = {}
+        self.periods_by_gap = {}
 
     def variant(self, study: Study) -> StudyRun:
         """The same tables under another study with the same code sets; what doesn't depend on the cohort is computed once."""
         if not self.shared:
             self.shared = {"claim_days": self.claim_days, "rollup": self.keep(self.rollup)}
         run = StudyRun(self.tables, study)
-        run.__dict__.update(self.shared)
+        run.__dict__.update(self.shared, periods=self.kept_periods(study.gap_days))
         return run
 
+    def snapshot(self, study: Study, cutoff: str) -> StudyRun:
+        """Another study with the same code sets on the claims and registry rows loaded before ``cutoff``."""
+        names = ("medical_claims", "pharmacy_claims", "vaccine_registry")
+        run = StudyRun(self.tables.replace(**{t: received_before(self.tables[t], cutoff) for t in names}), study)
+        run.__dict__["periods"] = self.kept_periods(study.gap_days)
+        return run
+
+    def kept_periods(self, gap_days: int) -> DataFrame:
+        """Coverage periods with gaps of up to ``gap_days`` bridged, stored for all runs on the same enrollment."""
+        if gap_days not in self.periods_by_gap:
+            self.periods_by_gap[gap_days] = self.keep(C.merge_spans(self.tables.enrollment, gap_days=gap_days))
+        return self.periods_by_gap[gap_days]
+
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         if self.stage_dir is None:
             return df
@@ -66,10 +81,14 @@ class StudyRun:
         return (O.days_with(self.claim_days, "n_outcome").groupBy("member_id")
                 .agg(F.min("claim_date").alias("first_outcome_date")))
 
+    @cached_property
+    def periods(self) -> DataFrame:
+        return C.merge_spans(self.tables.enrollment, gap_days=self.study.gap_days)
+
     @cached_property
     def entries(self) -> DataFrame:
         """Cohort entry per member (shared by the cohort and the eligibility flags)."""
-        return self._stage("entries", C.study_entries(self.tables.enrollment, self.study))
+        return self._stage("entries", C.index_dates(self.periods, self.study))
 
     @cached_property
     def flags(self) -> DataFrame:
@@ -146,6 +165,13 @@ class StudyRun:
         return cox.coefficients(self.tables.spark, self.fits())
 
 
+def with_study_claims(tables: Tables, study: Study = DEFAULT_STUDY) -> Tables:
+    """The same tables with only those claims that have a code of the study, stored for runs that each read them."""
+    medical = tables.medical_claims.where(O.has_study_code(study)).select("member_id", "claim_date", "dx_code", "proc_code", "received_at")
+    pharmacy = tables.pharmacy_claims.where(F.col("ndc").isin(list(study.vaccine_ndc))).select("member_id", "fill_date", "ndc", "received_at")
+    return tables.replace(medical_claims=materialize(medical), pharmacy_claims=materialize(pharmacy))
+
+
 def received_before(df: DataFrame, cutoff: str) -> DataFrame:
     """Rows loaded before ``cutoff`` (a timestamp literal)."""
     return df.where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))

@@ -7,11 +7,14 @@ import math
 
 import pytest
 
+from cohortkit.operators import cohort
 from cohortkit.operators.outcomes import baseline_characteristics
 from cohortkit.operators.quality import correct_products, reconcile
 from cohortkit.plans import analysis_jobs, comparison_jobs
 from cohortkit.plans.cohort_jobs import cohort_parameter_grid
+from cohortkit.plans.study import StudyRun
 from cohortkit.sources.tables import load_tables
+from cohortkit.study import DEFAULT_STUDY
 from tests.helpers import PRODUCT_ROWS, d, tables_from_rows, ts
 
 
@@ -43,6 +46,21 @@ def test_snapshot_of_all_rows_has_no_bias(spark, sf001, effects):
             assert r["hr_full"] is None or r["hr_ratio"] == pytest.approx(1)
 
 
+def test_runs_on_the_same_enrollment_merge_it_once(spark, monkeypatch):
+    merged, merge = [], cohort.merge_spans
+    monkeypatch.setattr(cohort, "merge_spans", lambda *a, **b: merged.append(b["gap_days"]) or merge(*a, **b))
+    claim = lambda i, member, loaded: (i, member, d("2009-05-01"), "N87.1", None, "11", "P1", ts(loaded))
+    base = StudyRun(tables_from_rows(
+        spark, member_demographics=[(m, 1980, "F", "South") for m in "abc"],
+        enrollment=[(f"{m}{k}", m, d(f"20{y}-01-01"), d(f"20{y + 1}-12-01"), "Commercial") for m in "abc" for k, y in enumerate((10, 12))],
+        medical_claims=[claim("1", "a", "2009-06-01"), claim("2", "b", "2016-01-01")]))
+    narrow = DEFAULT_STUDY.with_(gap_days=0)
+    members = lambda run: sorted(r["member_id"] for r in run.cohort.collect())
+    assert members(base.snapshot(DEFAULT_STUDY, "2015-01-01 00:00:00")) == ["b", "c"]
+    assert [members(base.variant(s)) for s in (DEFAULT_STUDY, narrow, narrow)] == [["c"]] * 3
+    assert merged == [DEFAULT_STUDY.gap_days, 0]
+
+
 def test_raw_variant_equals_the_study(spark, sf001, effects):
     rows = comparison_jobs.quarantined_analysis(spark, sf001).collect()
     assert sorted((r["model"], r["variant"]) for r in rows) == sorted((m, v) for m in effects for v in ("clean", "raw"))
