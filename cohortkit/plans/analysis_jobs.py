@@ -165,7 +165,12 @@ def cox_coefficients(spark: SparkSession, data_dir: str, study: Study = DEFAULT_
 
 def run_survival_analysis(spark: SparkSession, tables, study: Study, out_dir: str) -> DataFrame:
     """Raw tables to effectiveness estimates, writing every stage under ``out_dir``."""
-    run = StudyRun(tables, study, stage_dir=out_dir)
+    return write_analysis(StudyRun(tables, study, stage_dir=out_dir), out_dir)
+
+
+def write_analysis(run: StudyRun, out_dir: str) -> DataFrame:
+    """Write rates, curve, estimates and coefficients of a run under ``out_dir``; returns the estimates."""
+    study = run.study
     rates = write_table(SV.incidence_rates(run.intervals, study), f"{out_dir}/incidence_rates")
     write_csv(rates, f"{out_dir}/incidence_rates_csv", order_by=["group"])
     curve = write_table(SV.kaplan_meier(run.analysis_set, study=study), f"{out_dir}/km_curve")

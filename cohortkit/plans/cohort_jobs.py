@@ -78,7 +78,12 @@ def build_cohort(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUD
     Fails if the written cohort's size differs from the funnel's last step.
     Returns the written cohort.
     """
-    run = StudyRun(load_tables(spark, data_dir), study)
+    return write_cohort(StudyRun(load_tables(spark, data_dir), study), out_dir)
+
+
+def write_cohort(run: StudyRun, out_dir: str | None = None) -> DataFrame:
+    """Write a run's cohort and funnel as ``build_cohort`` does; returns the written cohort."""
+    spark = run.tables.spark
     cohort = write_table(run.cohort, output_path(spark, "cohort", out_dir))
     attr = write_table(run.attrition, output_path(spark, "attrition", out_dir))
     write_csv(attr, output_path(spark, "attrition_csv", out_dir), order_by=["step"])

@@ -11,8 +11,9 @@ from cohortkit.operators import claims as CL
 from cohortkit.operators import contracts as V
 from cohortkit.operators import feasibility as FE
 from cohortkit.operators import quality as Q
-from cohortkit.plans.analysis_jobs import run_survival_analysis
-from cohortkit.plans.cohort_jobs import build_cohort
+from cohortkit.plans.analysis_jobs import write_analysis
+from cohortkit.plans.cohort_jobs import write_cohort
+from cohortkit.plans.study import StudyRun
 from cohortkit.sources.io import output_path, preview, read_csv, table_counts, write_csv, write_table
 from cohortkit.sources.schemas import REQUIRED_COLUMNS, SCHEMAS, TABLE_NAMES
 from cohortkit.sources.tables import Tables, load_tables
@@ -138,9 +139,10 @@ def full_study_run(spark: SparkSession, data_dir: str, study: Study = DEFAULT_ST
     t = load_tables(spark, data_dir)
     n = {}
     n["validate_and_quarantine"] = validate_and_quarantine(spark, data_dir, f"{root}/validation").count()
-    n["build_cohort"] = build_cohort(spark, data_dir, study, root).count()
+    run = StudyRun(t, study, stage_dir=f"{root}/analysis")
+    n["build_cohort"] = write_cohort(run, root).count()
     n["cohort_attrition"] = spark.read.parquet(f"{root}/attrition").count()
-    n["survival_analysis_job"] = run_survival_analysis(spark, t, study, f"{root}/analysis").count()
+    n["survival_analysis_job"] = write_analysis(run, f"{root}/analysis").count()
     recon = write_table(Q.reconcile(t.vaccine_registry, t.medical_claims, t.product_availability, study),
                         f"{root}/reconciled_registry")
     write_csv(Q.flagged_records(recon), f"{root}/flagged_records_csv", order_by=["registry_id"])

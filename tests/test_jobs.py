@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cohortkit.operators import cohort
 from cohortkit.operators import contracts as V
 from cohortkit.operators import survival as SV
 from cohortkit.plans import analysis_jobs as A
@@ -79,6 +80,15 @@ def test_quarantine_counts_add_up(spark, odd, scratch):
     assert {r.table_name: r.n_rows for r in rows} == {name: t[name].count() for name in TABLE_NAMES}
 
 
+def test_full_study_run_builds_its_cohort_once(spark, sf001, scratch, monkeypatch):
+    built, build = [], cohort.build_cohort
+    monkeypatch.setattr(cohort, "build_cohort", lambda *a: built.append(a) or build(*a))
+    n = {r["output_name"]: r["n_rows"] for r in D.full_study_run(spark, sf001, out_dir=f"{scratch}/full").collect()}
+    written, analysed = (spark.read.parquet(f"{scratch}/full/full_study_run/{p}cohort") for p in ("", "analysis/"))
+    assert len(built) == 1 and n["build_cohort"] == written.count() > 0
+    assert written.exceptAll(analysed).isEmpty() and analysed.exceptAll(written).isEmpty()
+
+
 def test_clean_tables_keep_their_rows_and_columns(spark, odd, scratch):
     t = load_tables(spark, odd)
     t = t.replace(mortality=t.mortality.limit(0))
