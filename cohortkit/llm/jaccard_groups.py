@@ -35,6 +35,10 @@ BANDS, BAND_ROWS = 40, 4
 #: Most documents in a part of a group, and most shingles (8 bytes each) on average.
 PART_SIZE, PART_SHINGLES = 256, 1 << 21
 PART = ["grp", "m_part", "q_part"]
+#: Most bits of the filter that is sent to the executors (32 MB).
+FILTER_BITS = 1 << 28
+#: Most placed documents that are sent to every executor (about 50 MB).
+SENT_ROWS = 500_000
 _RNG = np.random.default_rng(11)
 _SEEDS = _RNG.integers(0, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64)
 _FACTORS = _RNG.integers(0, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -68,13 +72,43 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["id", "n_shingles", "digest", "bands"])
 
 
-def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for start in range(0, whole.num_rows, 300):
-            b = whole.slice(start, 300)
-            sets = shingle_sets(b.column("_text").to_pylist())
-            yield pa.RecordBatch.from_arrays([b.column("id"), pa.array([s.tobytes() for s in sets], pa.binary())],
-                                             ["id", "tokens"])
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A bit for each hashed id, by which texts are picked where they are read; about one in 16 others passes.
+
+    It has at most ``FILTER_BITS`` bits, so with very many ids more of the others pass.
+    """
+    bits = min(FILTER_BITS, max(1 << 15, 1 << (16 * ids.count()).bit_length()))
+    place = F.xxhash64("id").bitwiseAND(bits - 1) + 1
+    found = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    out = np.zeros((bits >> 15, 1 << 12), np.uint8)
+    for part, own in found.toLocalIterator():
+        out[part - 1] = np.frombuffer(own, np.uint8)
+    return out.ravel()
+
+
+def _tokens(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The shingles of at least the documents in ``ids``; texts aren't moved between tasks for it."""
+    sent = docs.sparkSession.sparkContext.broadcast(_id_filter(ids))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = sent.value
+        for every in batches:
+            at = every.column("_hash").to_numpy() & (8 * len(bits) - 1)
+            whole = every.filter(pa.array((bits[at >> 3] >> (at & 7) & 1).astype(bool)))
+            for start in range(0, whole.num_rows, 300):
+                b = whole.slice(start, 300)
+                sets = shingle_sets(b.column("_text").to_pylist())
+                yield pa.RecordBatch.from_arrays([b.column("_id"), pa.array([s.tobytes() for s in sets], pa.binary())],
+                                                 ["id", "tokens"])
+
+    kind = docs.schema["_id"].dataType.simpleString()
+    return docs.withColumn("_hash", F.xxhash64("_id")).mapInArrow(find, f"id {kind}, tokens binary")
+
+
+def _with_tokens(placed: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Placed documents with their shingles, which aren't moved to meet a few documents."""
+    few = placed.limit(SENT_ROWS + 1).count() <= SENT_ROWS
+    return tokens.join(F.broadcast(placed) if few else placed, "id")
 
 
 def _union(rows: pd.DataFrame) -> pd.DataFrame:
@@ -88,14 +122,14 @@ def _within_bound(percent: int):
 
     def check(queries: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or part.empty:
-            return queries[[*PART, "id"]].head(0)
+            return queries[[*PART, "id", "tokens"]].head(0)
         union = np.frombuffer(part["shingles"].iloc[0], np.uint64)
         near = []
         for tokens in queries["tokens"]:
             own = np.frombuffer(tokens, np.uint64)
             at = np.minimum(np.searchsorted(union, own), len(union) - 1)
             near.append(100 * np.count_nonzero(union[at] == own) >= percent * len(own))
-        return queries.loc[near, [*PART, "id"]]
+        return queries.loc[near, [*PART, "id", "tokens"]]
 
     return check
 
@@ -157,21 +191,21 @@ def _placed(members: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def _qualifying(members: DataFrame, queries: DataFrame, tokens: DataFrame, percent: int, work: WorkTables) -> DataFrame:
-    """The placed queries that may be similar to a member of their part, by the part's stored union."""
+    """The placed queries that may be similar to a member of their part, by the part's stored union, with their shingles."""
     kind = members.schema["id"].dataType.simpleString()
-    unions = work.stored(members.where("q_part = 0").join(tokens, "id").groupBy("grp", "m_part")
+    unions = work.stored(_with_tokens(members.where("q_part = 0"), tokens).groupBy("grp", "m_part")
                          .applyInPandas(_union, f"grp {kind}, m_part long, shingles binary"), "unions")
     # Both sides come from the same rows, so one gets names of its own.
     asked = queries.select(*PART).distinct().join(unions, ["grp", "m_part"]).toDF("of_grp", "of_m_part", "of_q_part", "shingles")
-    return work.stored(queries.join(tokens, "id").groupBy(*PART).cogroup(asked.groupBy("of_grp", "of_m_part", "of_q_part"))
-                       .applyInPandas(_within_bound(percent), f"grp {kind}, m_part long, q_part long, id {kind}"), "qualifying")
+    return work.stored(_with_tokens(queries, tokens).groupBy(*PART).cogroup(asked.groupBy("of_grp", "of_m_part", "of_q_part"))
+                       .applyInPandas(_within_bound(percent), f"grp {kind}, m_part long, q_part long, id {kind}, tokens binary"), "qualifying")
 
 
-def _compare(members: DataFrame, queries: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """Links between the placed members and queries of each part."""
+def _compare(members: DataFrame, queries: DataFrame, percent: int) -> DataFrame:
+    """Links between the placed members and queries of each part; both come with their shingles."""
     kind = members.schema["id"].dataType.simpleString()
     both = members.withColumn("is_query", F.lit(0)).unionByName(queries.withColumn("is_query", F.lit(1)))
-    return both.join(tokens, "id").groupBy(*PART).applyInPandas(_open_parts(percent), f"a {kind}, b {kind}")
+    return both.groupBy(*PART).applyInPandas(_open_parts(percent), f"a {kind}, b {kind}")
 
 
 def _link(docs: DataFrame, percent: int, doc_id: str, text: str, work: WorkTables) -> DataFrame:
@@ -188,11 +222,11 @@ def _link(docs: DataFrame, percent: int, doc_id: str, text: str, work: WorkTable
     rank = near.groupBy("id").agg(F.struct(F.sum("n").alias("n"), F.min(F.xxhash64("id")).alias("tie"), F.col("id")).alias("rank"))
     heads = near.join(rank, "id").groupBy("band").agg(F.max("rank").alias("head"))
     groups = work.stored(near.join(heads, "band").groupBy("id", "n_shingles").agg(F.max("head")["id"].alias("grp")), "groups")
-    tokens = work.stored(given.join(groups.select(F.col("id").alias("_id")), "_id", "left_semi")
-                    .select(F.col("_id").alias("id"), "_text").mapInArrow(_tokens, f"id {kind}, tokens binary"), "tokens")
+    tokens = work.stored(_tokens(given, groups.select("id")), "tokens")
 
     leaders = groups.select(F.col("grp").alias("id"), "grp").distinct()
-    stars = work.stored(_compare(*_placed(groups.where("id <> grp"), leaders.withColumn("n_shingles", F.lit(0))), tokens, percent), "stars")
+    placed = _placed(groups.where("id <> grp"), leaders.withColumn("n_shingles", F.lit(0)))
+    stars = work.stored(_compare(*[_with_tokens(side, tokens) for side in placed], percent), "stars")
     linked = stars.select(F.col("b").alias("id"), F.col("a").alias("grp")).unionByName(leaders).distinct()
 
     sizes = groups.groupBy("grp").agg(F.count(F.lit(1)).alias("size"))
@@ -203,7 +237,7 @@ def _link(docs: DataFrame, percent: int, doc_id: str, text: str, work: WorkTable
     loose = groups.join(linked, ["grp", "id"], "left_anti").select("grp", "id", "n_shingles")
     members, queries = _placed(groups, work.stored(others.unionByName(loose).distinct(), "queries"))
     near_union = _qualifying(members, queries, tokens, percent, work)
-    rest = _compare(members.join(near_union, PART, "left_semi"), near_union, tokens, percent)
+    rest = _compare(_with_tokens(members.join(near_union, PART, "left_semi"), tokens), near_union, percent)
 
     found = components(stars.unionByName(rest), work)
     joined = (leads.select("digest", "lead").join(found.withColumnRenamed("node", "lead"), "lead", "left")

@@ -172,6 +172,14 @@ def test_groups_without_a_similar_member_stay_closed(spark, scratch):
         assert asked("near", "far", "halves") == ["near"] and asked("far") == []
 
 
+def test_texts_stay_in_their_tasks_until_they_are_shingles(spark):
+    docs = spark.range(3000).selectExpr("id as _id", "encode(concat('text ', id), 'utf-8') as _text")
+    found = jaccard_groups._tokens(docs, spark.range(0, 3000, 30))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    ids = {r["id"] for r in found.select("id").collect()}
+    assert ids >= set(range(0, 3000, 30)) and len(ids) < 600
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     text = lambda k: " ".join(f"t{k}w{i}" for i in range(30))
     rows = [(5, text(0)), (5, text(0)), (None, text(0)), (None, text(1)), (None, text(1)), (7, text(2)), (7, text(3)), (2, text(3)), (None, text(4))]
