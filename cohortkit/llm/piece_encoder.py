@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Bytes that the table of pieces may hold, and what an entry takes besides its letters.
-HELD_BYTES, ENTRY_BYTES = 170_000_000, 150
+HELD_BYTES, ENTRY_BYTES = 120_000_000, 150
 AT_ONCE = 500
 
 
@@ -32,19 +32,26 @@ class _Numbered(dict):
         return number
 
 
+def _room(old: np.ndarray, used: int, size: int) -> np.ndarray:
+    """A longer array with the ``used`` first values of ``old``; the rest takes no memory until it is written."""
+    new = np.empty(size, old.dtype)
+    new[:used] = old[:used]
+    return new
+
+
 class _Spans:
     """A growing table of rows of different length; its arrays double when they are full."""
 
     def __init__(self) -> None:
         self.n_rows = self.n_values = 0
-        self.starts, self.sizes, self.values = np.zeros(1024, np.int64), np.zeros(1024, np.int64), np.zeros(1024, np.uint32)
+        self.starts, self.sizes, self.values = (np.empty(1024, np.uint32) for _ in range(3))
 
     def add(self, values: np.ndarray, sizes: np.ndarray) -> None:
         rows, ends = self.n_rows + len(sizes), self.n_values + len(values)
         if rows > len(self.sizes):
-            self.starts, self.sizes = (np.resize(x, 2 * rows) for x in (self.starts, self.sizes))
+            self.starts, self.sizes = (_room(x, self.n_rows, 2 * rows) for x in (self.starts, self.sizes))
         if ends > len(self.values):
-            self.values = np.resize(self.values, 2 * ends)
+            self.values = _room(self.values, self.n_values, 2 * ends)
         self.starts[self.n_rows:rows] = self.n_values + np.cumsum(sizes) - sizes
         self.sizes[self.n_rows:rows] = sizes
         self.values[self.n_values:ends] = values
@@ -52,7 +59,7 @@ class _Spans:
 
     def of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows' values one after another, and the rows' lengths."""
-        own = self.sizes[rows]
+        own = self.sizes[rows].astype(np.int64)
         ends = np.cumsum(own)
         at = np.repeat(self.starts[rows] - ends + own, own)
         at += np.arange(len(at))

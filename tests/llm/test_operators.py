@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from cohortkit.llm import decontaminate, jaccard_groups, jobs, line_rules, secrets, source_mix, token_lengths, token_shards, url_filter
 from cohortkit.llm.components import components
 from cohortkit.llm.perfect_hash import PerfectHash
-from cohortkit.llm.piece_encoder import PieceEncoder
+from cohortkit.llm.piece_encoder import PieceEncoder, _Spans
 from cohortkit.llm.storage import WorkTables, new_folder
 from cohortkit.llm.trigram_query import trigram_query
 from cohortkit.llm.url_filter import judge_urls
@@ -151,6 +151,15 @@ def _components(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     return {i: (len(sets[i]), find(i)) for i in texts}
 
 
+def test_table_of_piece_ids_is_compact():
+    table = _Spans()
+    for k in range(50):
+        table.add(np.arange(1000) + k, np.ones(1000, np.int64))
+    assert sum(x.nbytes for x in (table.starts, table.sizes, table.values)) <= 24 * 50_000
+    ids, sizes = table.of(np.array([49_999, 0, 1001]))
+    assert ids.tolist() == [1048, 0, 2] and sizes.tolist() == [1, 1, 1]
+
+
 def test_similar_documents(docs, rows, empty):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_groups.similar_documents(docs).collect()}
     assert got == _components({r[0]: r[1] for r in rows})
