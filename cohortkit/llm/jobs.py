@@ -94,7 +94,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of words, symbols and repeats of every document, and whether it is kept once shared lines are removed."""
-    return line_rules.judge_documents(_read(spark, data_dir, "documents"))
+    return line_rules.judge_documents(_read(spark, data_dir, "documents")).drop("text_left")
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -259,6 +259,14 @@ def test_shared_lines_are_removed_from_hosts_of_any_size(spark):
     assert [(r["n_words_left"], r["kept"]) for r in got] == [(1, False)] * 50
 
 
+def test_text_is_left_without_shared_lines(spark):
+    rows = [(i, f"Page {i} of   9\nown{i}x text\n\nAll rights reserved\nend{chr(97 + i)}", "h") for i in range(20)] + [(20, None, "h")]
+    got = line_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("doc_id % 10 = 0").collect()
+    left = {r["doc_id"]: (r["text_left"], r["n_words_left"]) for r in got}
+    # Digits count as alike, so the second line is shared as well.
+    assert left == {0: ("\nenda", 1), 10: ("\nendk", 1), 20: ("", 0)}
+
+
 def test_every_document_with_a_line_counts(spark):
     page = " ".join(f"page{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60))
     rows = [(i, page, host) for host, n in (("copies", 20), ("few", 19)) for i in range(n)]
